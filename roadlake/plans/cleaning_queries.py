@@ -16,7 +16,17 @@ from roadlake.functions.parsing import (
 )
 from roadlake.operators.cleaning import cleaning_audit as audit
 from roadlake.operators.cleaning import distinct_parsed
-from roadlake.plans.tables import raw_reports, silver_rows
+from roadlake.plans.tables import (
+    BATCH_OF_ID_SQL,
+    CLEANING_AUDIT_SQL,
+    DOUBLE_OF_RAW_SQL,
+    SEVERITY_OF_RAW_SQL,
+    TEXT_OF_RAW_SQL,
+    TIMESTAMP_OF_RAW_SQL,
+    raw_reports,
+    silver_rows,
+    with_silver,
+)
 
 
 def parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +76,34 @@ def sanitize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = raw_reports(spark, tables_dir).columns
     rows = [(i, n, s) for i, (n, s) in enumerate(zip(names, sanitized_names(names)), start=1)]
     return spark.createDataFrame(rows, "position int, name string, sanitized string")
+
+
+# DuckDB SQL stating each query over the raw table, for tests.
+PARSE_TIMESTAMP_SQL = f"""
+SELECT raw, {TIMESTAMP_OF_RAW_SQL} AS Start_Time
+FROM (SELECT DISTINCT Start_Time AS raw FROM accident_reports WHERE Start_Time IS NOT NULL) d
+"""
+PARSE_COORDINATES_SQL = f"""
+SELECT raw, {DOUBLE_OF_RAW_SQL} AS value
+FROM (SELECT Start_Lat AS raw FROM accident_reports UNION SELECT Start_Lng FROM accident_reports) d
+WHERE raw IS NOT NULL
+"""
+PARSE_SEVERITY_SQL = f"""
+SELECT raw, {SEVERITY_OF_RAW_SQL} AS value
+FROM (SELECT DISTINCT Severity AS raw FROM accident_reports WHERE Severity IS NOT NULL) d
+"""
+NORMALIZE_TEXT_SQL = f"""
+SELECT raw, {TEXT_OF_RAW_SQL} AS normalized
+FROM (SELECT DISTINCT City AS raw FROM accident_reports WHERE City IS NOT NULL) d
+"""
+DATE_PARTS_SQL = with_silver(
+    "SELECT DISTINCT Start_Time, year, month, day FROM silver WHERE Start_Time IS NOT NULL"
+)
+SPLIT_BATCHES_SQL = f"SELECT ID, {BATCH_OF_ID_SQL} AS batch FROM (SELECT DISTINCT ID FROM accident_reports) d"
+SANITIZE_COLUMNS_SQL = r"""
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS name,
+  CASE WHEN regexp_matches(column_name, '[ (){};=\n\t]')
+       THEN replace(replace(replace(replace(column_name, ' ', '_'), '(', ''), ')', ''), '/', '_')
+       ELSE column_name END AS sanitized
+FROM information_schema.columns WHERE table_name = 'accident_reports'
+"""

@@ -101,3 +101,88 @@ def format_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         accuracy_text("accuracy", 4).alias("accuracy_text"),
         accuracy_percent(rounded).alias("accuracy_pct"),
     )
+
+
+# DuckDB SQL stating each query over the scored rows and documents, for tests.
+_DISTINCT_SCORED_SQL = (
+    "SELECT run_id, ID, any_value(Severity) AS Severity, any_value(prediction) AS prediction "
+    "FROM severity_predictions GROUP BY run_id, ID"
+)
+_RUN_SQL = f"SELECT * FROM ({_DISTINCT_SCORED_SQL}) d WHERE run_id = '{REFERENCE_RUN}' AND Severity IS NOT NULL"
+_CELLS_SQL = f"SELECT Severity, prediction, count(*) AS count FROM ({_RUN_SQL}) r GROUP BY Severity, prediction"
+
+CONFUSION_COUNTS_SQL = _CELLS_SQL
+CONFUSION_PIVOT_SQL = f"""
+SELECT Severity,
+  CAST(coalesce(sum(count) FILTER (prediction = 1.0), 0) AS BIGINT) AS pred_1,
+  CAST(coalesce(sum(count) FILTER (prediction = 2.0), 0) AS BIGINT) AS pred_2,
+  CAST(coalesce(sum(count) FILTER (prediction = 3.0), 0) AS BIGINT) AS pred_3,
+  CAST(coalesce(sum(count) FILTER (prediction = 4.0), 0) AS BIGINT) AS pred_4
+FROM ({_CELLS_SQL}) c GROUP BY Severity
+"""
+ACCURACY_SQL = f"""
+SELECT CAST(count(*) FILTER (prediction = Severity) AS DOUBLE) / NULLIF(count(*), 0) AS accuracy FROM ({_RUN_SQL}) r
+"""
+METRICS_DOCUMENT_SQL = f"""
+SELECT round(CAST(sum(count) FILTER (prediction = Severity) AS DECIMAL(38, 10)) / NULLIF(sum(count), 0), 4)::DOUBLE
+         AS accuracy,
+       coalesce(list({{'Severity': Severity, 'prediction': prediction, 'count': count}}
+                     ORDER BY Severity, prediction), []) AS confusion_matrix
+FROM ({_CELLS_SQL}) c
+"""
+ACCURACY_BY_RUN_SQL = f"""
+SELECT run_id, count(Severity) AS rows, count(*) FILTER (prediction = Severity) AS correct,
+       CAST(count(*) FILTER (prediction = Severity) AS DOUBLE) / NULLIF(count(Severity), 0) AS accuracy
+FROM ({_DISTINCT_SCORED_SQL}) d GROUP BY run_id
+"""
+CONFUSION_BY_RUN_SQL = f"""
+SELECT run_id, Severity, prediction, count(*) AS count FROM ({_DISTINCT_SCORED_SQL}) d
+WHERE Severity IS NOT NULL GROUP BY run_id, Severity, prediction
+"""
+METRICS_BY_RUN_SQL = f"""
+SELECT run_id,
+  round(CAST(sum(count) FILTER (prediction = Severity) AS DECIMAL(38, 10))
+        / NULLIF(sum(count) FILTER (Severity IS NOT NULL), 0), 4)::DOUBLE AS accuracy,
+  coalesce(list({{'Severity': Severity, 'prediction': prediction, 'count': count}} ORDER BY Severity, prediction)
+           FILTER (Severity IS NOT NULL), []) AS confusion_matrix
+FROM (SELECT run_id, Severity, prediction, count(*) AS count FROM ({_DISTINCT_SCORED_SQL}) d
+      GROUP BY run_id, Severity, prediction) c
+GROUP BY run_id
+"""
+MAJORITY_BASELINE_SQL = f"""
+SELECT run_id, arg_max(Severity, count * 100000 - Severity) AS majority,
+       CAST(max(count) AS DOUBLE) / sum(count) AS share
+FROM (SELECT run_id, Severity, count(*) AS count FROM ({_DISTINCT_SCORED_SQL}) d
+      WHERE Severity IS NOT NULL GROUP BY run_id, Severity) c
+GROUP BY run_id
+"""
+_DOCUMENT_SHAPE = (
+    "'{\"accuracy\": \"DOUBLE\", \"confusion_matrix\": "
+    "[{\"Severity\": \"INTEGER\", \"prediction\": \"DOUBLE\", \"count\": \"BIGINT\"}]}'"
+)
+_READABLE_SQL = f"""
+SELECT doc_id, run_id, json_transform(trim(body, ' ' || chr(9) || chr(10) || chr(13)), {_DOCUMENT_SHAPE}) AS doc
+FROM metrics_documents
+WHERE json_valid(trim(body, ' ' || chr(9) || chr(10) || chr(13)))
+  AND json_type(trim(body, ' ' || chr(9) || chr(10) || chr(13))) = 'OBJECT'
+"""
+_DOC_CELLS_SQL = f"""
+SELECT doc_id, run_id, CASE WHEN isnan(doc.accuracy) THEN NULL ELSE doc.accuracy END AS accuracy,
+       cell.Severity AS Severity, cell.prediction AS prediction, cell.count AS count
+FROM (SELECT doc_id, run_id, doc, unnest(doc.confusion_matrix) AS cell FROM ({_READABLE_SQL}) r) u
+"""
+READ_METRICS_SQL = _DOC_CELLS_SQL
+METRICS_DASHBOARD_SQL = f"""
+SELECT doc_id, run_id, Severity,
+  CASE WHEN accuracy IS NULL THEN NULL ELSE printf('%.2f%%', round(accuracy * 100, 2)) END AS accuracy_pct,
+  CAST(coalesce(sum(count) FILTER (prediction = 1.0), 0) AS BIGINT) AS pred_1,
+  CAST(coalesce(sum(count) FILTER (prediction = 2.0), 0) AS BIGINT) AS pred_2,
+  CAST(coalesce(sum(count) FILTER (prediction = 3.0), 0) AS BIGINT) AS pred_3,
+  CAST(coalesce(sum(count) FILTER (prediction = 4.0), 0) AS BIGINT) AS pred_4
+FROM ({_DOC_CELLS_SQL}) c GROUP BY doc_id, run_id, Severity, accuracy
+"""
+FORMAT_ACCURACY_SQL = f"""
+SELECT doc_id, a AS accuracy, printf('%.4f', a) AS accuracy_text, printf('%.2f%%', a * 100) AS accuracy_pct
+FROM (SELECT doc_id, round(doc.accuracy, 4) AS a FROM ({_READABLE_SQL}) r
+      WHERE doc.accuracy IS NOT NULL AND NOT isnan(doc.accuracy)) d
+"""

@@ -52,6 +52,11 @@ def sanitize_columns(raw: DataFrame) -> DataFrame:
     return raw.toDF(*sanitized_names(raw.columns))
 
 
+def source_row_count(raw: DataFrame) -> DataFrame:
+    """One row: the number of records in the raw export, repeats counted each time."""
+    return raw.agg(F.count(F.lit(1)).alias("rows"))
+
+
 def ingest_batch(spark: SparkSession, raw: DataFrame, lake: Lake, batch: int, files: int = bronze.FILES_PER_LOAD) -> LoadReport:
     """Land one batch of the raw export in its load-date folder.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.lake import LOAD_DATES, Lake, new_lake
 from roadlake.plans import jobs
-from roadlake.plans.tables import raw_reports
+from roadlake.plans.tables import BATCH_OF_ID_SQL, SILVER_ROWS_SQL, raw_reports, with_silver
 from roadlake.sources import bronze, silver
 from roadlake.schemas import DATE_PARTS
 
@@ -92,3 +92,16 @@ def write_dated_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.ingest_batch(spark, raw, lake, 2)
     landed = bronze.read_bronze(spark, lake, with_load_date=True)
     return landed.select("load_date", "ID")
+
+
+# DuckDB SQL stating what each job leaves in the lake, over the raw table, for tests.
+BUILD_SILVER_SQL = SILVER_ROWS_SQL
+REBUILD_SILVER_DATES_SQL = with_silver(f"SELECT * FROM silver WHERE {BATCH_OF_ID_SQL} IN (1, 3)")
+PUBLISH_SILVER_SQL = SILVER_ROWS_SQL
+READ_PARTITIONED_SQL = with_silver("SELECT * FROM silver WHERE year = 2021")
+WRITE_PARTITIONED_SQL = with_silver("SELECT year, month, day, count(*) AS rows FROM silver GROUP BY year, month, day")
+READ_BRONZE_DATES_SQL = f"SELECT * FROM accident_reports WHERE {BATCH_OF_ID_SQL} IN (2, 3)"
+WRITE_DATED_BATCH_SQL = f"""
+SELECT CASE WHEN {BATCH_OF_ID_SQL} = 1 THEN DATE '2025-01-01' ELSE DATE '2025-01-02' END AS load_date, ID
+FROM accident_reports WHERE {BATCH_OF_ID_SQL} IN (1, 2)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlake.lake import new_lake
 from roadlake.operators import marts, sketches
 from roadlake.plans import jobs
-from roadlake.plans.tables import silver_rows
+from roadlake.plans.tables import silver_rows, with_silver
 
 
 def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +74,25 @@ def approx_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct cities per state."""
     return sketches.approx_distinct(silver_rows(spark, tables_dir), "State", "City")
+
+
+# DuckDB SQL stating each exact mart query over the raw table, for tests.
+CITY_COUNTS_SQL = with_silver("SELECT City, count(*) AS count FROM silver GROUP BY City")
+TOP_CITIES_SQL = with_silver(
+    "SELECT City, count(*) AS count FROM silver GROUP BY City ORDER BY count DESC, City ASC NULLS LAST LIMIT 20"
+)
+GEO_METRICS_SQL = with_silver("SELECT State, City, count(*) AS count FROM silver GROUP BY State, City")
+TIME_METRICS_SQL = with_silver("SELECT year, month, day, count(*) AS count FROM silver GROUP BY year, month, day")
+TOP_PLACES_SQL = with_silver(
+    "SELECT State, City, count(*) AS count FROM silver GROUP BY State, City "
+    "ORDER BY count DESC, State ASC NULLS LAST, City ASC NULLS LAST LIMIT 20"
+)
+STATE_COUNTS_SQL = with_silver("SELECT State, count(*) AS count FROM silver GROUP BY State")
+MONTHLY_COUNTS_SQL = with_silver("SELECT year, month, count(*) AS count FROM silver GROUP BY year, month")
+CITY_SEVERITY_COUNTS_SQL = with_silver(
+    "SELECT City, Severity, count(*) AS count FROM silver GROUP BY City, Severity"
+)
+NAMESAKE_CITIES_SQL = with_silver(
+    "SELECT City, count(DISTINCT State) AS states, count(*) AS count FROM silver "
+    "WHERE City IS NOT NULL AND State IS NOT NULL GROUP BY City HAVING count(DISTINCT State) >= 2"
+)

@@ -13,7 +13,7 @@ from roadlake.lake import Lake, new_lake
 from roadlake.operators import marts
 from roadlake.operators import severity_model as sm
 from roadlake.plans import jobs
-from roadlake.plans.tables import silver_rows
+from roadlake.plans.tables import silver_rows, with_silver
 from roadlake.sources import silver
 
 
@@ -110,3 +110,42 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.train_severity(spark, lake)
     fresh = spark.newSession()
     return jobs.holdout_predictions(fresh, lake, sm.load_model(lake.model))
+
+
+# DuckDB SQL stating the model-input queries over the raw table, for tests.
+_TOP_SQL = "SELECT City FROM silver GROUP BY City ORDER BY count(*) DESC, City ASC NULLS LAST LIMIT 20"
+_COMPLETE_SQL = " AND ".join(
+    f"{c} IS NOT NULL" for c in ("Start_Lat", "Start_Lng", "City", "State", "year", "month", "day", "Severity")
+) + " AND NOT isnan(Start_Lat) AND NOT isnan(Start_Lng)"
+_FRAME_SQL = (
+    "SELECT ID, Start_Lat, Start_Lng, City, State, year, month, day, Severity FROM silver "
+    f"WHERE City IN (SELECT City FROM ({_TOP_SQL}) t WHERE City IS NOT NULL) AND {_COMPLETE_SQL}"
+)
+RESTRICT_TO_TOP_CITIES_SQL = with_silver(
+    f"SELECT * FROM silver WHERE City IN (SELECT City FROM ({_TOP_SQL}) t WHERE City IS NOT NULL)"
+)
+DROP_INCOMPLETE_SQL = with_silver(
+    f"SELECT ID, Start_Lat, Start_Lng, City, State, year, month, day, Severity FROM silver WHERE {_COMPLETE_SQL}"
+)
+TRAINING_FRAME_SQL = with_silver(_FRAME_SQL)
+SEVERITY_COUNTS_SQL = with_silver(f"SELECT Severity, count(*) AS count FROM ({_FRAME_SQL}) f GROUP BY Severity")
+SPLIT_TRAIN_TEST_SQL = with_silver(
+    "SELECT ID, CASE WHEN CAST(('0x' || substr(md5('holdout:42:' || ID), 1, 8)) AS BIGINT) % 10000 < 8000 "
+    f"THEN 'train' ELSE 'test' END AS side FROM (SELECT DISTINCT ID FROM ({_FRAME_SQL}) f) d"
+)
+_INDEXES_SQL = f"""
+SELECT "column", value, CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1 AS DOUBLE) AS index
+FROM (SELECT 'City' AS "column", City AS value, count(*) AS n FROM ({_FRAME_SQL}) f GROUP BY City
+      UNION ALL
+      SELECT 'State', State, count(*) FROM ({_FRAME_SQL}) f GROUP BY State) c
+"""
+INDEX_CATEGORIES_SQL = with_silver(
+    f"SELECT * FROM ({_INDEXES_SQL}) i UNION ALL "
+    f'SELECT "column", NULL, CAST(count(*) AS DOUBLE) FROM ({_INDEXES_SQL}) i GROUP BY "column"'
+)
+ASSEMBLE_FEATURES_SQL = with_silver(f"""
+SELECT f.ID, [f.Start_Lat, f.Start_Lng, ci.index, si.index, f.year, f.month, f.day]::DOUBLE[] AS features
+FROM ({_FRAME_SQL}) f
+JOIN ({_INDEXES_SQL}) ci ON ci."column" = 'City' AND ci.value = f.City
+JOIN ({_INDEXES_SQL}) si ON si."column" = 'State' AND si.value = f.State
+""")
