@@ -21,10 +21,11 @@ def round_accuracy(col: Column | str, places: int = 4) -> Column:
 
 def accuracy_text(col: Column | str, places: int = 4) -> Column:
     """The accuracy as text with exactly ``places`` decimals, such as '0.8655'."""
-    return F.format_string(f"%.{places}f", round_accuracy(col, places))
+    rounded = round_accuracy(col, places)
+    return F.when(rounded.isNotNull(), F.format_string(f"%.{places}f", rounded))
 
 
 def accuracy_percent(col: Column | str) -> Column:
     """The accuracy times 100 with exactly two decimals and '%', such as '86.55%'."""
     pct = F.round(finite_or_null(col) * F.lit(100.0), 2)
-    return F.format_string("%.2f%%", pct)
+    return F.when(pct.isNotNull(), F.format_string("%.2f%%", pct))

@@ -33,6 +33,12 @@ MAX_BINS = 15000
 MAX_DEPTH = 5
 SEED = 42
 
+# Memory (MB) each task gives to per-node split statistics in one pass over the
+# rows. Less memory means fewer nodes per pass and more passes; the trees are
+# the same. With up to 15000 bins per coordinate a node's statistics take about
+# 1 MB, so this keeps every concurrent task well inside a 1 GB executor heap.
+NODE_STATS_MB = 16
+
 LABEL_COLUMN = "label"
 
 
@@ -110,6 +116,7 @@ def forest(num_trees: int = NUM_TREES, max_bins: int = MAX_BINS, max_depth: int
         maxDepth=max_depth,
         impurity="gini",
         featureSubsetStrategy="auto",
+        maxMemoryInMB=NODE_STATS_MB,
         seed=seed,
     )
 
@@ -132,11 +139,12 @@ def fit_severity(train: DataFrame, num_trees: int = NUM_TREES, max_bins: int = M
                  seed: int = SEED) -> PipelineModel:
     """Fit indexers, assembler and forest on training rows only.
 
-    The rows are persisted (memory, spilling to disk) while the indexers and
-    the tree levels pass over them, and released afterwards; a lost executor
-    recomputes its part from the scan.
+    The rows are spread evenly over one partition per core and persisted
+    (memory, spilling to disk) while the indexers and the tree levels pass over
+    them, then released; a lost executor recomputes its part from the scan.
     """
-    rows = labeled_for_training(train).persist(StorageLevel.MEMORY_AND_DISK)
+    slots = train.sparkSession.sparkContext.defaultParallelism
+    rows = labeled_for_training(train).repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pipeline = Pipeline(stages=[indexer(), assembler(), forest(num_trees, max_bins, seed=seed)])
         return pipeline.fit(rows)
