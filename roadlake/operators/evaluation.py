@@ -19,16 +19,19 @@ from roadlake.functions.formatting import accuracy_percent, round_accuracy
 GRID_CLASSES = (1, 2, 3, 4)
 
 
-def distinct_scored(predictions: DataFrame, run_id: str | None = None) -> DataFrame:
+def distinct_scored(predictions: DataFrame, run_id: str | None = None, labeled_only: bool = False) -> DataFrame:
     """One row per (run_id, ID) with its label and prediction.
 
     Rows equal in run_id and ID are copies of one retried write, so keeping
-    any one of them is exact. The shuffle is keyed by (run_id, ID), which
-    spreads even a run holding most rows evenly over all tasks.
+    any one of them is exact, and filters on their values may run before the
+    deduplication. The shuffle is keyed by (run_id, ID), which spreads even a
+    run holding most rows evenly over all tasks.
     """
     rows = predictions.select("run_id", "ID", "Severity", "prediction")
     if run_id is not None:
         rows = rows.where(F.col("run_id") == F.lit(run_id))
+    if labeled_only:
+        rows = labeled(rows)
     return rows.dropDuplicates(["run_id", "ID"])
 
 

@@ -21,11 +21,11 @@ REFERENCE_RUN = "rf-20250103-7c1e4a"
 
 
 def _run(spark: SparkSession, tables_dir: str, run_id: str = REFERENCE_RUN) -> DataFrame:
-    return ev.distinct_scored(predictions(spark, tables_dir), run_id)
+    return ev.distinct_scored(predictions(spark, tables_dir), run_id, labeled_only=True)
 
 
-def _all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.distinct_scored(predictions(spark, tables_dir))
+def _all_runs(spark: SparkSession, tables_dir: str, labeled_only: bool = False) -> DataFrame:
+    return ev.distinct_scored(predictions(spark, tables_dir), labeled_only=labeled_only)
 
 
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def accuracy_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def confusion_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed (run, Severity, prediction) cells and their counts."""
-    return ev.confusion_counts(_all_runs(spark, tables_dir), by=["run_id"])
+    return ev.confusion_counts(_all_runs(spark, tables_dir, labeled_only=True), by=["run_id"])
 
 
 def metrics_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def metrics_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's majority class and its share, the floor a model must beat."""
-    return ev.majority_baseline(_all_runs(spark, tables_dir))
+    return ev.majority_baseline(_all_runs(spark, tables_dir, labeled_only=True))
 
 
 def read_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,12 +57,14 @@ def source_row_count(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count(F.lit(1)).alias("rows"))
 
 
-def ingest_batch(spark: SparkSession, raw: DataFrame, lake: Lake, batch: int, files: int = bronze.FILES_PER_LOAD) -> LoadReport:
+def ingest_batch(spark: SparkSession, raw: DataFrame, lake: Lake, batch: int,
+                 files: int | None = bronze.FILES_PER_LOAD) -> LoadReport:
     """Land one batch of the raw export in its load-date folder.
 
     One pass over the source counts its rows, picks the batch by ID hash and
-    writes ``files`` Parquet files, replacing only that load date. The folder
-    is marked unfinished before and finished after the write.
+    writes ``files`` Parquet files (``None``: files sized by adaptive
+    execution), replacing only that load date. The folder is marked
+    unfinished before and finished after the write.
     """
     load_date = load_date_of(batch)
     source_seen, batch_seen = Observation(f"source-{batch}"), Observation(f"batch-{batch}")

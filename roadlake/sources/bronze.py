@@ -23,9 +23,16 @@ FILES_PER_LOAD = 3
 DATED_FILE = r"/(\d{4})/(\d{2})/(\d{2})/[^/]+$"
 
 
-def write_dated_batch(df: DataFrame, path: str, files: int = FILES_PER_LOAD) -> None:
-    """Replace one load-date folder with ``files`` evenly filled Parquet files."""
-    df.repartition(files).write.mode("overwrite").parquet(path)
+def write_dated_batch(df: DataFrame, path: str, files: int | None = FILES_PER_LOAD) -> None:
+    """Replace one load-date folder with evenly filled Parquet files.
+
+    ``files`` fixes the number of files (3 by default, as the landing layout
+    expects). For very large loads pass ``None``: the rows are then rebalanced
+    into files of the adaptive advisory size, so no single task writes a
+    multi-terabyte file.
+    """
+    out = df.hint("rebalance") if files is None else df.repartition(files)
+    out.write.mode("overwrite").parquet(path)
 
 
 def write_manifest(spark: SparkSession, lake: Lake, load_date: date | str, status: str, rows: int | None) -> None:

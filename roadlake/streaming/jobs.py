@@ -113,5 +113,5 @@ def stream_daily_counts(reports: DataFrame, out_path: str, checkpoint: str, cont
 
 def stream_confusion_by_run(scored: DataFrame, out_path: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
     """Running confusion cells per model run; each (run_id, ID) counts once."""
-    rows = evaluation.labeled(scored.select("run_id", "ID", "Severity", "prediction")).dropDuplicates(["run_id", "ID"])
+    rows = evaluation.distinct_scored(scored, labeled_only=True)
     return stream_counts(rows, ["run_id", "Severity", "prediction"], out_path, checkpoint, continuous=continuous)
