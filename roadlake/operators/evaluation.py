@@ -53,7 +53,7 @@ def confusion_counts(scored: DataFrame, label: str = "Severity", pred: str = "pr
     )
 
 
-def sort_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def sort_confusion(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Cells ascending by actual, then predicted class."""
     return cells.orderBy(*by, "Severity", "prediction")
 
@@ -88,7 +88,7 @@ def cells_with_accuracy(cells: DataFrame) -> DataFrame:
     """
     everything = Window.partitionBy()
     diagonal = F.when(_correct(), F.col("count")).otherwise(F.lit(0))
-    return sort_cells(
+    return sort_confusion(
         cells.select(
             "Severity",
             "prediction",
@@ -139,7 +139,7 @@ def majority_baseline(scored: DataFrame) -> DataFrame:
     )
 
 
-def confusion_grid(cells: DataFrame, keys: Sequence[str] = (), classes: Sequence[int] = GRID_CLASSES) -> DataFrame:
+def confusion_pivot(cells: DataFrame, keys: Sequence[str] = (), classes: Sequence[int] = GRID_CLASSES) -> DataFrame:
     """One row per actual class: pred_<c> counts for each listed predicted class.
 
     Missing cells are 0; repeated cells add up; predictions outside
@@ -156,7 +156,7 @@ def confusion_grid(cells: DataFrame, keys: Sequence[str] = (), classes: Sequence
 
 def dashboard_grid(cells: DataFrame) -> DataFrame:
     """Per document and actual class: accuracy text and the confusion grid row."""
-    grid = confusion_grid(
+    grid = confusion_pivot(
         cells.withColumn("accuracy_pct", accuracy_percent("accuracy")),
         keys=["doc_id", "run_id", "accuracy_pct"],
     )

@@ -15,6 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows, repeats counted each time."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep the named columns in order; a missing column is an error."""
+    return df.select(*cols)
+
+
 def count_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per key combination; null is a key value like any other."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))

@@ -16,6 +16,8 @@ from roadlake.functions.parsing import (
 )
 from roadlake.operators.cleaning import cleaning_audit as audit
 from roadlake.operators.cleaning import distinct_parsed
+from roadlake.operators.quality import duplicate_reports as duplicates
+from roadlake.schemas import RAW_SCHEMA
 from roadlake.plans.tables import (
     BATCH_OF_ID_SQL,
     CLEANING_AUDIT_SQL,
@@ -68,6 +70,11 @@ def split_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ids.select("ID", load_batch("ID").alias("batch"))
 
 
+def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load batch: rows, exact repeated lines and IDs carried by different rows."""
+    return duplicates(raw_reports(spark, tables_dir), load_batch("ID"))
+
+
 def sanitize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw column: its position, name and the name it lands under.
 
@@ -107,3 +114,12 @@ SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS name,
        ELSE column_name END AS sanitized
 FROM information_schema.columns WHERE table_name = 'accident_reports'
 """
+_RAW_COLUMNS = ", ".join(f.name for f in RAW_SCHEMA.fields)
+DUPLICATE_REPORTS_SQL = f"""
+SELECT batch, sum(rows) AS rows, sum(rows - contents) AS repeated_rows, count(*) FILTER (contents >= 2) AS shared_ids
+FROM (SELECT batch, ID, count(*) AS contents, sum(rows) AS rows
+      FROM (SELECT {BATCH_OF_ID_SQL} AS batch, {_RAW_COLUMNS}, count(*) AS rows
+            FROM accident_reports GROUP BY ALL) lines
+      GROUP BY batch, ID) ids
+GROUP BY batch
+"""

@@ -2,7 +2,7 @@
 
 Scored rows repeat when a write was retried; every query here first keeps one
 row per (run_id, ID). Single-run queries evaluate the run named by
-``REFERENCE_RUN``; the by-run queries evaluate every run at once.
+``REPORTED_RUN``; the by-run queries evaluate every run at once.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from roadlake.sources import metrics_docs
 from roadlake.plans.tables import documents, predictions
 
 # The model run the single-run reports describe.
-REFERENCE_RUN = "rf-20250103-7c1e4a"
+REPORTED_RUN = "rf-20250103-7c1e4a"
 
 
-def _run(spark: SparkSession, tables_dir: str, run_id: str = REFERENCE_RUN) -> DataFrame:
+def _run(spark: SparkSession, tables_dir: str, run_id: str = REPORTED_RUN) -> DataFrame:
     return ev.distinct_scored(predictions(spark, tables_dir), run_id, labeled_only=True)
 
 
@@ -35,7 +35,7 @@ def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def confusion_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One run's confusion grid: a row per actual class, pred_1 to pred_4."""
-    return ev.confusion_grid(ev.confusion_counts(_run(spark, tables_dir)))
+    return ev.confusion_pivot(ev.confusion_counts(_run(spark, tables_dir)))
 
 
 def metrics_document(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ _DISTINCT_SCORED_SQL = (
     "SELECT run_id, ID, any_value(Severity) AS Severity, any_value(prediction) AS prediction "
     "FROM severity_predictions GROUP BY run_id, ID"
 )
-_RUN_SQL = f"SELECT * FROM ({_DISTINCT_SCORED_SQL}) d WHERE run_id = '{REFERENCE_RUN}' AND Severity IS NOT NULL"
+_RUN_SQL = f"SELECT * FROM ({_DISTINCT_SCORED_SQL}) d WHERE run_id = '{REPORTED_RUN}' AND Severity IS NOT NULL"
 _CELLS_SQL = f"SELECT Severity, prediction, count(*) AS count FROM ({_RUN_SQL}) r GROUP BY Severity, prediction"
 
 CONFUSION_COUNTS_SQL = _CELLS_SQL

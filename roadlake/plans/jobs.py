@@ -24,7 +24,7 @@ from roadlake.operators import evaluation, marts
 from roadlake.operators import severity_model as sm
 from roadlake.operators.cleaning import clean_reports
 from roadlake.sources import bronze, catalog, metrics_docs, silver
-from roadlake.sources.files import read_csv, write_table_files
+from roadlake.sources.files import read_csv, write_mart
 from roadlake.schemas import MODEL_INPUT_COLUMNS, RAW_SCHEMA
 
 log = logging.getLogger("roadlake")
@@ -54,7 +54,7 @@ def sanitize_columns(raw: DataFrame) -> DataFrame:
 
 def source_row_count(raw: DataFrame) -> DataFrame:
     """One row: the number of records in the raw export, repeats counted each time."""
-    return raw.agg(F.count(F.lit(1)).alias("rows"))
+    return marts.row_count(raw)
 
 
 def ingest_batch(spark: SparkSession, raw: DataFrame, lake: Lake, batch: int,
@@ -116,7 +116,7 @@ def publish_silver(spark: SparkSession, lake: Lake, db: str = DATABASE, table: s
 
 def write_gold(spark: SparkSession, silver_df: DataFrame, lake: Lake, k: int = GOLD_SIZE) -> DataFrame:
     """Write the top-k cities of ``silver_df`` as the gold table and read it back."""
-    write_table_files(marts.top_cities(silver_df, k), lake.gold)
+    write_mart(marts.top_cities(silver_df, k), lake.gold)
     return spark.read.parquet(lake.gold)
 
 

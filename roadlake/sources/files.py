@@ -46,6 +46,11 @@ def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def write_table_files(df: DataFrame, path: str) -> None:
+def write_mart(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet result table."""
     df.write.mode("overwrite").parquet(path)
+
+
+def rebalance(df: DataFrame, n: int) -> DataFrame:
+    """Spread rows evenly over ``n`` partitions; content is unchanged."""
+    return df.repartition(n)

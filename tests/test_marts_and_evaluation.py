@@ -55,7 +55,7 @@ def test_confusion_and_accuracy(spark):
 
 
 def test_pivot(spark):
-    grid = ev.confusion_grid(ev.confusion_counts(_pairs(spark)), classes=(1, 2))
+    grid = ev.confusion_pivot(ev.confusion_counts(_pairs(spark)), classes=(1, 2))
     got = {r["Severity"]: (r["pred_1"], r["pred_2"]) for r in grid.collect()}
     assert got == {1: (1, 1), 2: (0, 2), 3: (0, 1)}
 
@@ -119,3 +119,23 @@ def test_unseen_and_null_share_the_extra_index(spark):
     model = sm.indexer().fit(fit_on)
     got = [r["City_index"] for r in model.transform(apply_to).collect()]
     assert got == [0.0, 1.0, 2.0, 3.0, 3.0]
+
+
+def test_duplicate_reports_against_brute_force(spark):
+    from collections import Counter
+
+    from roadlake.operators.quality import duplicate_reports
+
+    rows = [("A-1", "x", None), ("A-1", "x", None), ("A-1", "y", None), ("A-2", "x", ""), ("A-2", "x", None),
+            ("A-3", None, None), ("A-3", None, None), ("A-3", None, None)]
+    raw = spark.createDataFrame(rows, "ID string, v string, w string")
+    got = {r["batch"]: (r["rows"], r["repeated_rows"], r["shared_ids"])
+           for r in duplicate_reports(raw, (F.col("ID") == "A-3").cast("int")).collect()}
+    lines = Counter(rows)
+    expected = {}
+    for b, ids in ((0, {"A-1", "A-2"}), (1, {"A-3"})):
+        mine = {k: v for k, v in lines.items() if k[0] in ids}
+        total = sum(mine.values())
+        shared = sum(1 for i in ids if sum(1 for k in mine if k[0] == i) >= 2)
+        expected[b] = (total, total - len(mine), shared)
+    assert got == expected

@@ -28,6 +28,7 @@ CASES = [
     (C.cleaning_audit, C.CLEANING_AUDIT_SQL),
     (C.split_batches, C.SPLIT_BATCHES_SQL),
     (C.sanitize_columns, C.SANITIZE_COLUMNS_SQL),
+    (C.duplicate_reports, C.DUPLICATE_REPORTS_SQL),
     (E.confusion_counts, E.CONFUSION_COUNTS_SQL),
     (E.confusion_pivot, E.CONFUSION_PIVOT_SQL),
     (E.metrics_document, E.METRICS_DOCUMENT_SQL),
