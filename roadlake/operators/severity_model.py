@@ -135,7 +135,7 @@ def labeled_for_training(train: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
-def fit_severity(train: DataFrame, num_trees: int = NUM_TREES, max_bins: int = MAX_BINS,
+def fit_pipeline(train: DataFrame, num_trees: int = NUM_TREES, max_bins: int = MAX_BINS,
                  seed: int = SEED) -> PipelineModel:
     """Fit indexers, assembler and forest on training rows only.
 
@@ -152,7 +152,7 @@ def fit_severity(train: DataFrame, num_trees: int = NUM_TREES, max_bins: int = M
         rows.unpersist()
 
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add the indexes, ``features``, ``rawPrediction``, ``probability`` and ``prediction``."""
     return model.transform(df)
 

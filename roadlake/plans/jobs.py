@@ -142,9 +142,9 @@ def train_severity(spark: SparkSession, lake: Lake) -> TrainingResult:
     ``holdout`` has ID, Severity and prediction for every test row.
     """
     frame = lake_training_frame(spark, lake)
-    model = sm.fit_severity(sm.side(frame, "train"))
+    model = sm.fit_pipeline(sm.side(frame, "train"))
     sm.save_model(model, lake.model)
-    holdout = sm.score(model, sm.side(frame, "test")).select("ID", "Severity", "prediction")
+    holdout = sm.predict(model, sm.side(frame, "test")).select("ID", "Severity", "prediction")
     acc = evaluation.accuracy(holdout).first()["accuracy"]
     log.info("holdout accuracy: %s", acc)
     return TrainingResult(model, holdout, acc)
@@ -154,7 +154,7 @@ def holdout_predictions(spark: SparkSession, lake: Lake, model: PipelineModel |
     """The saved model's predictions for the holdout side of the training frame."""
     model = model or sm.load_model(lake.model)
     test = sm.side(lake_training_frame(spark, lake), "test")
-    return sm.score(model, test).select("ID", "Severity", "prediction")
+    return sm.predict(model, test).select("ID", "Severity", "prediction")
 
 
 def evaluate_severity(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -174,7 +174,7 @@ def score_reports(spark: SparkSession, silver_df: DataFrame, gold: DataFrame, mo
     """Score complete top-city silver rows: ID, prediction and class probabilities."""
     rows = marts.restrict_to_keys(silver_df, gold, on="City", bounded=True)
     complete = sm.drop_incomplete(rows, [c for c in MODEL_INPUT_COLUMNS if c != "Severity"])
-    scored = sm.score(model, complete)
+    scored = sm.predict(model, complete)
     return scored.select("ID", "prediction", vector_to_array("probability").alias("probability"))
 
 

@@ -72,7 +72,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the 50-tree forest on the training side; its feature importances."""
     frame = training_frame(spark, tables_dir)
-    model = sm.fit_severity(sm.side(frame, "train"))
+    model = sm.fit_pipeline(sm.side(frame, "train"))
     return spark.createDataFrame(sm.feature_importances(model), "feature string, importance double")
 
 

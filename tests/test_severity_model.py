@@ -89,7 +89,7 @@ def test_out_of_range_labels_do_not_break_the_fit(spark):
     frame = spark.createDataFrame(
         rows, "ID string, Start_Lat double, Start_Lng double, City string, State string, year int, month int, day int, Severity int"
     )
-    model = sm.fit_severity(frame, num_trees=5)
+    model = sm.fit_pipeline(frame, num_trees=5)
     assert model.stages[-1].numClasses == 5
     assert model.transform(frame).count() == 300
     assert ev.accuracy(model.transform(frame)).first()["accuracy"] is not None

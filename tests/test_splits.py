@@ -44,3 +44,17 @@ def test_null_key_is_rejected(spark):
 def test_bounds():
     assert cumulative_bounds((0.33, 0.33, 0.34)) == [3300, 6600, 10000]
     assert cumulative_bounds((0.8, 0.2)) == [8000, 10000]
+
+
+def test_split_operators_are_disjoint_and_complete(spark):
+    from roadlake.operators.splits import split_batches, split_train_test
+
+    ids = _ids(spark, 3000).repartition(5)
+    parts = split_batches(ids)
+    seen = [set(r["ID"] for r in p.collect()) for p in parts]
+    assert sum(len(s) for s in seen) == 3000 and len(set().union(*seen)) == 3000
+    train, test = split_train_test(ids)
+    assert train.count() + test.count() == 3000
+    assert train.join(test, "ID").count() == 0
+    keyless = split_batches(ids, key=None)
+    assert sum(p.count() for p in keyless) == 3000
