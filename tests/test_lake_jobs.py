@@ -101,3 +101,17 @@ def test_publish_and_rank(spark, small, scratch):
     gold = jobs.top_cities(spark, lake)
     assert gold.count() == 20
     assert gold.columns == ["City", "count"]
+
+
+def test_command_line_runs_the_flow(spark, small, scratch):
+    from roadlake.cli import main
+
+    export = f"{scratch}/export"
+    write_csv(raw_reports(spark, small), export, files=2)
+    lake = f"{scratch}/lake"
+    for batch in ("1", "2", "3"):
+        assert main(["ingest", "--lake", lake, "--export", export, "--batch", batch]) == 0
+    assert main(["resume", "--lake", lake, "--export", export]) == 0
+    assert main(["silver", "--lake", lake]) == 0
+    assert main(["gold", "--lake", lake]) == 0
+    assert spark.read.parquet(Lake(lake).gold).count() == 20
