@@ -12,13 +12,11 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
     "escapeQuotes": "true",
-    "multiLine": "true",
 }
 CSV_READ_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "mode": "FAILFAST",
 }
 
@@ -29,13 +27,16 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             multiline: bool = False) -> DataFrame:
     """Read a headered CSV; with a schema the types are declared, else inferred.
 
     Values are not trimmed. An empty field may come back null. With a schema,
-    the header must name the schema's columns.
+    the header must name the schema's columns. Files are split into many
+    tasks unless ``multiline`` is set for exports whose quoted values hold
+    line breaks, which makes each file one task.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower())
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).option("enforceSchema", "false").csv(path)
