@@ -17,10 +17,6 @@ from roadlake.sources import bronze, silver
 from roadlake.schemas import DATE_PARTS
 
 
-def landed_lake(spark: SparkSession, purpose: str) -> Lake:
-    return new_lake(spark, purpose)
-
-
 def land_all(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
     """Land the three bronze batches of the raw table."""
     raw = raw_reports(spark, tables_dir)
@@ -30,7 +26,7 @@ def land_all(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
 
 def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver over every bronze load date, read back from its partitioned tree."""
-    lake = landed_lake(spark, "build-silver")
+    lake = new_lake(spark, "build-silver")
     land_all(spark, tables_dir, lake)
     jobs.build_silver(spark, lake)
     return silver.read_partitioned(spark, lake.silver)
@@ -42,7 +38,7 @@ def rebuild_silver_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     A full silver tree is built first, so the rebuild shows that rows of the
     left-out date do not survive.
     """
-    lake = landed_lake(spark, "rebuild-silver")
+    lake = new_lake(spark, "rebuild-silver")
     land_all(spark, tables_dir, lake)
     jobs.build_silver(spark, lake)
     jobs.build_silver(spark, lake, [date(2025, 1, 1), date(2025, 1, 3)])
@@ -51,7 +47,7 @@ def rebuild_silver_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver published as accidents_db.silver_accidents, read back through SQL."""
-    lake = landed_lake(spark, "publish-silver")
+    lake = new_lake(spark, "publish-silver")
     land_all(spark, tables_dir, lake)
     jobs.build_silver(spark, lake)
     return jobs.publish_silver(spark, lake, location=f"{lake.warehouse}/{jobs.DATABASE}.db")
@@ -59,7 +55,7 @@ def publish_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows of event year 2021, read below a glob with partition columns."""
-    lake = landed_lake(spark, "read-partitioned")
+    lake = new_lake(spark, "read-partitioned")
     land_all(spark, tables_dir, lake)
     jobs.build_silver(spark, lake)
     return silver.read_partitioned(spark, lake.silver, "year=2021/*/*")
@@ -67,7 +63,7 @@ def read_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver written as a year/month/day tree, summarized per folder."""
-    lake = landed_lake(spark, "write-partitioned")
+    lake = new_lake(spark, "write-partitioned")
     land_all(spark, tables_dir, lake)
     jobs.build_silver(spark, lake)
     return silver.folder_summary(silver.read_partitioned(spark, lake.silver), DATE_PARTS)
@@ -75,7 +71,7 @@ def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_bronze_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows of load dates 2025-01-02 and 2025-01-03, read as one table."""
-    lake = landed_lake(spark, "read-bronze")
+    lake = new_lake(spark, "read-bronze")
     land_all(spark, tables_dir, lake)
     return bronze.read_bronze(spark, lake, [date(2025, 1, 2), date(2025, 1, 3)])
 
@@ -85,7 +81,7 @@ def write_dated_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The repeated write replaces its date folder, so batch 2 appears once.
     """
-    lake = landed_lake(spark, "dated-batch")
+    lake = new_lake(spark, "dated-batch")
     raw = raw_reports(spark, tables_dir)
     jobs.ingest_batch(spark, raw, lake, 1)
     jobs.ingest_batch(spark, raw, lake, 2)

@@ -18,7 +18,8 @@ double counting:
   (``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider).
 
 ``run`` drains what is available (``availableNow``) and returns; pass
-``continuous=True`` to keep the query running with a processing-time trigger.
+``continuous=True`` to keep the query running with a processing-time trigger
+every ``interval``.
 """
 
 from __future__ import annotations
@@ -46,8 +47,8 @@ def arriving(spark: SparkSession, source_dir: str, schema: StructType = RAW_SCHE
     return reader.parquet(source_dir)
 
 
-def _start(writer, continuous: bool) -> StreamingQuery:
-    writer = writer.trigger(processingTime=DEFAULT_TRIGGER) if continuous else writer.trigger(availableNow=True)
+def _start(writer, continuous: bool, interval: str) -> StreamingQuery:
+    writer = writer.trigger(processingTime=interval) if continuous else writer.trigger(availableNow=True)
     return writer.start()
 
 
@@ -58,7 +59,8 @@ def run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def stream_silver(reports: DataFrame, silver_path: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
+def stream_silver(reports: DataFrame, silver_path: str, checkpoint: str, continuous: bool = False,
+                  interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Clean arriving reports and append them under their event-date folders."""
     writer = (
         clean_reports(reports)
@@ -68,7 +70,7 @@ def stream_silver(reports: DataFrame, silver_path: str, checkpoint: str, continu
         .option("path", silver_path)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, continuous)
+    return _start(writer, continuous, interval)
 
 
 def _snapshot(path: str, shape: Callable[[DataFrame], DataFrame] = lambda df: df):
@@ -80,7 +82,7 @@ def _snapshot(path: str, shape: Callable[[DataFrame], DataFrame] = lambda df: df
 
 def stream_counts(rows: DataFrame, keys: Sequence[str], out_path: str, checkpoint: str,
                   shape: Callable[[DataFrame], DataFrame] = lambda df: df,
-                  continuous: bool = False) -> StreamingQuery:
+                  continuous: bool = False, interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Keep running row counts per key and publish the whole table each batch."""
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
     writer = (
@@ -88,30 +90,37 @@ def stream_counts(rows: DataFrame, keys: Sequence[str], out_path: str, checkpoin
         .foreachBatch(_snapshot(out_path, shape))
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, continuous)
+    return _start(writer, continuous, interval)
 
 
-def stream_city_counts(reports: DataFrame, out_path: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
+def stream_city_counts(reports: DataFrame, out_path: str, checkpoint: str, continuous: bool = False,
+                       interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Running accident rows per normalized city."""
-    return stream_counts(clean_reports(reports).select("City"), ["City"], out_path, checkpoint, continuous=continuous)
+    rows = clean_reports(reports).select("City")
+    return stream_counts(rows, ["City"], out_path, checkpoint, continuous=continuous, interval=interval)
 
 
 def stream_top_cities(reports: DataFrame, gold_path: str, checkpoint: str, k: int = 20,
-                      continuous: bool = False) -> StreamingQuery:
+                      continuous: bool = False, interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """The gold ranking, republished from the running city counts each batch."""
+    rows = clean_reports(reports).select("City")
     return stream_counts(
-        clean_reports(reports).select("City"), ["City"], gold_path, checkpoint,
-        shape=lambda counts: marts.top_k(counts, k, ties=["City"]), continuous=continuous,
+        rows, ["City"], gold_path, checkpoint,
+        shape=lambda counts: marts.top_k(counts, k, ties=["City"]),
+        continuous=continuous, interval=interval,
     )
 
 
-def stream_daily_counts(reports: DataFrame, out_path: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
+def stream_daily_counts(reports: DataFrame, out_path: str, checkpoint: str, continuous: bool = False,
+                        interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Running accident rows per event date, late reports included."""
     rows = clean_reports(reports).select(*DATE_PARTS)
-    return stream_counts(rows, list(DATE_PARTS), out_path, checkpoint, continuous=continuous)
+    return stream_counts(rows, list(DATE_PARTS), out_path, checkpoint, continuous=continuous, interval=interval)
 
 
-def stream_confusion_by_run(scored: DataFrame, out_path: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
+def stream_confusion_by_run(scored: DataFrame, out_path: str, checkpoint: str, continuous: bool = False,
+                            interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Running confusion cells per model run; each (run_id, ID) counts once."""
     rows = evaluation.distinct_scored(scored, labeled_only=True)
-    return stream_counts(rows, ["run_id", "Severity", "prediction"], out_path, checkpoint, continuous=continuous)
+    keys = ["run_id", "Severity", "prediction"]
+    return stream_counts(rows, keys, out_path, checkpoint, continuous=continuous, interval=interval)

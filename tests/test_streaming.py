@@ -63,3 +63,22 @@ def test_confusion_counts_each_id_once(spark, small, scratch):
     got = spark.read.parquet(f"{scratch}/out").collect()
     exact = ev.confusion_counts(ev.distinct_scored(scored), by=["run_id"]).collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, exact), key=str)
+
+
+def test_continuous_trigger_keeps_running(spark, small, scratch):
+    raw = raw_reports(spark, small)
+    src = f"{scratch}/in"
+    raw.limit(100).write.mode("append").parquet(src)
+    query = streams.stream_city_counts(
+        streams.arriving(spark, src, raw.schema, 1), f"{scratch}/out", f"{scratch}/ck", continuous=True, interval="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        first = sum(r["count"] for r in spark.read.parquet(f"{scratch}/out").collect())
+        raw.limit(100).write.mode("append").parquet(src)
+        query.processAllAvailable()
+        second = sum(r["count"] for r in spark.read.parquet(f"{scratch}/out").collect())
+    finally:
+        query.stop()
+    assert (first, second) == (100, 200)
