@@ -51,18 +51,23 @@ def clean_reports(raw: DataFrame) -> DataFrame:
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per typed column: raw nulls, values that failed to parse, values parsed.
 
-    One global aggregate over the raw rows (partial counts per task, one tiny
-    final merge), unpivoted to one row per column.
+    Each value is parsed once in a projection; one global aggregate then
+    counts (partial counts per task, one tiny final merge), unpivoted to one
+    row per column.
     """
-    aggs = []
+    columns = []
     for name, parser in PARSERS.items():
-        raw_col, typed = F.col(name), parser(name)
+        columns += [F.col(name).alias(f"{name}__raw"), parser(name).alias(f"{name}__typed")]
+    pairs = raw.select(*columns)
+    aggs = []
+    for name in PARSERS:
+        raw_col, typed = F.col(f"{name}__raw"), F.col(f"{name}__typed")
         aggs += [
             F.count_if(raw_col.isNull()).alias(f"{name}__raw_null"),
             F.count_if(raw_col.isNotNull() & typed.isNull()).alias(f"{name}__failed"),
             F.count_if(typed.isNotNull()).alias(f"{name}__parsed"),
         ]
-    totals = raw.agg(*aggs)
+    totals = pairs.agg(*aggs)
     rows = ", ".join(
         f"'{n}', `{n}__raw_null`, `{n}__failed`, `{n}__parsed`" for n in PARSERS
     )
