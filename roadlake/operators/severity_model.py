@@ -47,12 +47,13 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str] = MODEL_INPUT_COLUMNS) ->
     return df.dropna(how="any", subset=list(cols))
 
 
-def training_frame(silver: DataFrame, top: DataFrame) -> DataFrame:
+def training_frame(silver: DataFrame, top: DataFrame, top_size: int | None = None) -> DataFrame:
     """Complete silver rows in the top cities: ID, seven features' inputs and the label.
 
-    ``top`` is the gold ranking, at most k rows, so it is broadcast.
+    ``top`` is the gold ranking; ``top_size`` is its proven bound (k) when
+    known, otherwise its rows are counted before it is broadcast.
     """
-    rows = restrict_to_keys(silver, top, on="City", bounded=True)
+    rows = restrict_to_keys(silver, top, on="City", max_keys=top_size)
     return drop_incomplete(rows.select("ID", *MODEL_INPUT_COLUMNS))
 
 

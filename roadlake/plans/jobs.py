@@ -172,7 +172,7 @@ def metrics_report(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def score_reports(spark: SparkSession, silver_df: DataFrame, gold: DataFrame, model: PipelineModel) -> DataFrame:
     """Score complete top-city silver rows: ID, prediction and class probabilities."""
-    rows = marts.restrict_to_keys(silver_df, gold, on="City", bounded=True)
+    rows = marts.restrict_to_keys(silver_df, gold, on="City")
     complete = sm.drop_incomplete(rows, [c for c in MODEL_INPUT_COLUMNS if c != "Severity"])
     scored = sm.predict(model, complete)
     return scored.select("ID", "prediction", vector_to_array("probability").alias("probability"))

@@ -25,15 +25,18 @@ def _gold_lake(spark: SparkSession, tables_dir: str, purpose: str) -> Lake:
     return lake
 
 
+TOP_SIZE = 20
+
+
 def _top(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = silver_rows(spark, tables_dir)
-    return rows, marts.top_cities(rows)
+    return rows, marts.top_cities(rows, TOP_SIZE)
 
 
 def restrict_to_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows whose city is one of the top cities."""
     rows, top = _top(spark, tables_dir)
-    return marts.restrict_to_keys(rows, top, on="City", bounded=True)
+    return marts.restrict_to_keys(rows, top, on="City", max_keys=TOP_SIZE)
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete top-city silver rows: ID, feature inputs and label."""
     rows, top = _top(spark, tables_dir)
-    return sm.training_frame(rows, top)
+    return sm.training_frame(rows, top, TOP_SIZE)
 
 
 def severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,3 +139,13 @@ def test_duplicate_reports_against_brute_force(spark):
         shared = sum(1 for i in ids if sum(1 for k in mine if k[0] == i) >= 2)
         expected[b] = (total, total - len(mine), shared)
     assert got == expected
+
+
+def test_large_key_lists_are_not_broadcast(spark):
+    rows = spark.range(100).selectExpr("CAST(id % 10 AS STRING) AS City", "id")
+    keys = spark.range(5).selectExpr("CAST(id AS STRING) AS City")
+    small = marts.restrict_to_keys(rows, keys)
+    large = marts.restrict_to_keys(rows, keys, broadcast_limit=2)
+    assert small.count() == large.count() == 50
+    assert "ResolvedHint (strategy=broadcast)" in small._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString()
