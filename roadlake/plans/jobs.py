@@ -193,5 +193,5 @@ def refresh_lake(spark: SparkSession, export_path: str, lake: Lake, db: str = DA
     publish_silver(spark, lake, db, table, location=f"{lake.warehouse}/{db}.db")
     top_cities(spark, lake)
     train_severity(spark, lake)
-    metrics_report(spark, lake).collect()
+    metrics_report(spark, lake)
     return spark.read.parquet(lake.gold)

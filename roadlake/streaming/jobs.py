@@ -47,9 +47,22 @@ def arriving(spark: SparkSession, source_dir: str, schema: StructType = RAW_SCHE
     return reader.parquet(source_dir)
 
 
-def _start(writer, continuous: bool, interval: str) -> StreamingQuery:
+def _start(writer, continuous: bool, interval: str, spark: SparkSession | None = None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start the query; a new stateful query gets ``state_partitions`` state partitions.
+
+    The number of state partitions is fixed when a query first starts and is
+    kept in its checkpoint, so later restarts keep it whatever the session says.
+    """
     writer = writer.trigger(processingTime=interval) if continuous else writer.trigger(availableNow=True)
-    return writer.start()
+    if spark is None or state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run(query: StreamingQuery) -> None:
@@ -82,45 +95,54 @@ def _snapshot(path: str, shape: Callable[[DataFrame], DataFrame] = lambda df: df
 
 def stream_counts(rows: DataFrame, keys: Sequence[str], out_path: str, checkpoint: str,
                   shape: Callable[[DataFrame], DataFrame] = lambda df: df,
-                  continuous: bool = False, interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Keep running row counts per key and publish the whole table each batch."""
+                  continuous: bool = False, interval: str = DEFAULT_TRIGGER,
+                  state_partitions: int | None = None) -> StreamingQuery:
+    """Keep running row counts per key and publish the whole table each batch.
+
+    ``state_partitions`` sizes the aggregation state of a new query (default:
+    the session's shuffle partitions); size it to the number of keys.
+    """
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(_snapshot(out_path, shape))
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, continuous, interval)
+    return _start(writer, continuous, interval, rows.sparkSession, state_partitions)
 
 
 def stream_city_counts(reports: DataFrame, out_path: str, checkpoint: str, continuous: bool = False,
-                       interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
+                       interval: str = DEFAULT_TRIGGER, state_partitions: int | None = None) -> StreamingQuery:
     """Running accident rows per normalized city."""
     rows = clean_reports(reports).select("City")
-    return stream_counts(rows, ["City"], out_path, checkpoint, continuous=continuous, interval=interval)
+    return stream_counts(rows, ["City"], out_path, checkpoint, continuous=continuous, interval=interval,
+                         state_partitions=state_partitions)
 
 
 def stream_top_cities(reports: DataFrame, gold_path: str, checkpoint: str, k: int = 20,
-                      continuous: bool = False, interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
+                      continuous: bool = False, interval: str = DEFAULT_TRIGGER,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """The gold ranking, republished from the running city counts each batch."""
     rows = clean_reports(reports).select("City")
     return stream_counts(
         rows, ["City"], gold_path, checkpoint,
         shape=lambda counts: marts.top_k(counts, k, ties=["City"]),
-        continuous=continuous, interval=interval,
+        continuous=continuous, interval=interval, state_partitions=state_partitions,
     )
 
 
 def stream_daily_counts(reports: DataFrame, out_path: str, checkpoint: str, continuous: bool = False,
-                        interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
+                        interval: str = DEFAULT_TRIGGER, state_partitions: int | None = None) -> StreamingQuery:
     """Running accident rows per event date, late reports included."""
     rows = clean_reports(reports).select(*DATE_PARTS)
-    return stream_counts(rows, list(DATE_PARTS), out_path, checkpoint, continuous=continuous, interval=interval)
+    return stream_counts(rows, list(DATE_PARTS), out_path, checkpoint, continuous=continuous, interval=interval,
+                         state_partitions=state_partitions)
 
 
 def stream_confusion_by_run(scored: DataFrame, out_path: str, checkpoint: str, continuous: bool = False,
-                            interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
+                            interval: str = DEFAULT_TRIGGER, state_partitions: int | None = None) -> StreamingQuery:
     """Running confusion cells per model run; each (run_id, ID) counts once."""
     rows = evaluation.distinct_scored(scored, labeled_only=True)
     keys = ["run_id", "Severity", "prediction"]
-    return stream_counts(rows, keys, out_path, checkpoint, continuous=continuous, interval=interval)
+    return stream_counts(rows, keys, out_path, checkpoint, continuous=continuous, interval=interval,
+                         state_partitions=state_partitions)
