@@ -125,8 +125,10 @@ def top_cities(spark: SparkSession, lake: Lake, k: int = GOLD_SIZE) -> DataFrame
     return write_gold(spark, silver.read_partitioned(spark, lake.silver), lake, k)
 
 
-def lake_training_frame(spark: SparkSession, lake: Lake) -> DataFrame:
-    return sm.training_frame(silver.read_partitioned(spark, lake.silver), spark.read.parquet(lake.gold))
+def lake_training_frame(spark: SparkSession, lake: Lake, silver_df: DataFrame | None = None) -> DataFrame:
+    """The model input: silver (the lake's unless given) restricted to the lake's gold cities."""
+    rows = silver_df if silver_df is not None else silver.read_partitioned(spark, lake.silver)
+    return sm.training_frame(rows, spark.read.parquet(lake.gold))
 
 
 @dataclass
@@ -136,12 +138,13 @@ class TrainingResult:
     accuracy: float | None
 
 
-def train_severity(spark: SparkSession, lake: Lake) -> TrainingResult:
+def train_severity(spark: SparkSession, lake: Lake, silver_df: DataFrame | None = None) -> TrainingResult:
     """Fit the forest on the training side, save it, and score the holdout.
 
-    ``holdout`` has ID, Severity and prediction for every test row.
+    ``holdout`` has ID, Severity and prediction for every test row. Silver is
+    the lake's unless ``silver_df`` is given.
     """
-    frame = lake_training_frame(spark, lake)
+    frame = lake_training_frame(spark, lake, silver_df)
     model = sm.fit_pipeline(sm.side(frame, "train"))
     sm.save_model(model, lake.model)
     holdout = sm.predict(model, sm.side(frame, "test")).select("ID", "Severity", "prediction")
@@ -150,22 +153,23 @@ def train_severity(spark: SparkSession, lake: Lake) -> TrainingResult:
     return TrainingResult(model, holdout, acc)
 
 
-def holdout_predictions(spark: SparkSession, lake: Lake, model: PipelineModel | None = None) -> DataFrame:
+def holdout_predictions(spark: SparkSession, lake: Lake, model: PipelineModel | None = None,
+                        silver_df: DataFrame | None = None) -> DataFrame:
     """The saved model's predictions for the holdout side of the training frame."""
     model = model or sm.load_model(lake.model)
-    test = sm.side(lake_training_frame(spark, lake), "test")
+    test = sm.side(lake_training_frame(spark, lake, silver_df), "test")
     return sm.predict(model, test).select("ID", "Severity", "prediction")
 
 
-def evaluate_severity(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Holdout confusion cells, sorted, each with the holdout accuracy."""
-    cells = evaluation.confusion_counts(holdout_predictions(spark, lake))
+def evaluate_severity(spark: SparkSession, lake: Lake, silver_df: DataFrame | None = None) -> DataFrame:
+    """Holdout confusion cells of the saved model, sorted, each with the holdout accuracy."""
+    cells = evaluation.confusion_counts(holdout_predictions(spark, lake, silver_df=silver_df))
     return evaluation.cells_with_accuracy(cells)
 
 
-def metrics_report(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Store the holdout evaluation as one metrics document and read it back."""
-    cells = evaluation.confusion_counts(holdout_predictions(spark, lake))
+def metrics_report(spark: SparkSession, lake: Lake, silver_df: DataFrame | None = None) -> DataFrame:
+    """Store the saved model's holdout evaluation as one metrics document and read it back."""
+    cells = evaluation.confusion_counts(holdout_predictions(spark, lake, silver_df=silver_df))
     metrics_docs.write_metrics(evaluation.metrics_document(cells), lake.metrics)
     return metrics_docs.read_metrics(spark, lake.metrics)
 

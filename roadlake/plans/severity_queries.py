@@ -14,15 +14,14 @@ from roadlake.operators import marts
 from roadlake.operators import severity_model as sm
 from roadlake.plans import jobs
 from roadlake.plans.tables import silver_rows, with_silver
-from roadlake.sources import silver
 
 
-def _gold_lake(spark: SparkSession, tables_dir: str, purpose: str) -> Lake:
-    """A lake holding silver and gold of the raw table."""
+def _gold_lake(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[Lake, DataFrame]:
+    """A lake holding the gold cities of the raw table, and the silver rows they rank."""
     lake = new_lake(spark, purpose)
-    silver.write_partitioned(silver_rows(spark, tables_dir), lake.silver)
-    jobs.top_cities(spark, lake)
-    return lake
+    rows = silver_rows(spark, tables_dir)
+    jobs.write_gold(spark, rows, lake)
+    return lake, rows
 
 
 TOP_SIZE = 20
@@ -81,38 +80,38 @@ def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, save and score: ID, Severity and prediction of every holdout row."""
-    lake = _gold_lake(spark, tables_dir, "train-severity")
-    return jobs.train_severity(spark, lake).holdout
+    lake, rows = _gold_lake(spark, tables_dir, "train-severity")
+    return jobs.train_severity(spark, lake, rows).holdout
 
 
 def evaluate_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved model's holdout confusion cells, sorted, with accuracy."""
-    lake = _gold_lake(spark, tables_dir, "evaluate-severity")
-    jobs.train_severity(spark, lake)
-    return jobs.evaluate_severity(spark, lake)
+    lake, rows = _gold_lake(spark, tables_dir, "evaluate-severity")
+    jobs.train_severity(spark, lake, rows)
+    return jobs.evaluate_severity(spark, lake, rows)
 
 
 def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored holdout metrics document, read back."""
-    lake = _gold_lake(spark, tables_dir, "metrics-report")
-    jobs.train_severity(spark, lake)
-    return jobs.metrics_report(spark, lake)
+    lake, rows = _gold_lake(spark, tables_dir, "metrics-report")
+    jobs.train_severity(spark, lake, rows)
+    return jobs.metrics_report(spark, lake, rows)
 
 
 def score_new_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and class probabilities of complete top-city rows, by the saved model."""
-    lake = _gold_lake(spark, tables_dir, "score-reports")
-    jobs.train_severity(spark, lake)
+    lake, rows = _gold_lake(spark, tables_dir, "score-reports")
+    jobs.train_severity(spark, lake, rows)
     model = sm.load_model(lake.model)
-    return jobs.score_reports(spark, silver.read_partitioned(spark, lake.silver), spark.read.parquet(lake.gold), model)
+    return jobs.score_reports(spark, rows, spark.read.parquet(lake.gold), model)
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout predictions of the model saved and loaded back in a new session."""
-    lake = _gold_lake(spark, tables_dir, "model-roundtrip")
-    jobs.train_severity(spark, lake)
+    lake, _ = _gold_lake(spark, tables_dir, "model-roundtrip")
+    jobs.train_severity(spark, lake, silver_rows(spark, tables_dir))
     fresh = spark.newSession()
-    return jobs.holdout_predictions(fresh, lake, sm.load_model(lake.model))
+    return jobs.holdout_predictions(fresh, lake, sm.load_model(lake.model), silver_rows(fresh, tables_dir))
 
 
 # DuckDB SQL stating the model-input queries over the raw table, for tests.
