@@ -74,7 +74,12 @@ def run(query: StreamingQuery) -> None:
 
 def stream_silver(reports: DataFrame, silver_path: str, checkpoint: str, continuous: bool = False,
                   interval: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Clean arriving reports and append them under their event-date folders."""
+    """Clean arriving reports and append them under their event-date folders.
+
+    Read the result at ``silver_path`` itself: the file sink's commit log there
+    lists exactly the files of finished micro-batches, while a glob below it
+    could also see files of an interrupted one.
+    """
     writer = (
         clean_reports(reports)
         .writeStream.format("parquet")
