@@ -44,6 +44,10 @@ def write_manifest(spark: SparkSession, lake: Lake, load_date: date | str, statu
     record.coalesce(1).write.mode("overwrite").json(lake.manifest(d))
 
 
+class UnfinishedLoad(FileNotFoundError):
+    """A requested load date has no completely written folder."""
+
+
 def finished_dates(spark: SparkSession, lake: Lake) -> list[date]:
     """Load dates whose folders were completely written, oldest first."""
     try:
@@ -62,13 +66,18 @@ def read_bronze(spark: SparkSession, lake: Lake, load_dates: Iterable[date | str
                 with_load_date: bool = False) -> DataFrame:
     """Read the given load dates (all finished ones by default) as one table.
 
-    A named load date whose folder does not exist is an error. With
-    ``with_load_date`` each row carries the date of the folder holding it,
-    taken from the file path in the same scan.
+    Only completely written folders are read: naming a load date that is
+    missing or still being written is an error. With ``with_load_date`` each
+    row carries the date of the folder holding it, taken from the file path in
+    the same scan.
     """
-    dates = list(load_dates) if load_dates is not None else finished_dates(spark, lake)
+    finished = finished_dates(spark, lake)
+    dates = [as_date(d) for d in load_dates] if load_dates is not None else finished
     if not dates:
-        raise FileNotFoundError(f"no finished bronze load under {lake.bronze}")
+        raise UnfinishedLoad(f"no finished bronze load under {lake.bronze}")
+    unfinished = sorted(set(dates) - set(finished))
+    if unfinished:
+        raise UnfinishedLoad(f"bronze load dates not finished: {', '.join(map(str, unfinished))}")
     df = spark.read.parquet(*[lake.dated(d) for d in dates])
     if not with_load_date:
         return df

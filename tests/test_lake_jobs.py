@@ -7,7 +7,6 @@ import glob
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from roadlake.lake import LOAD_DATES, Lake
@@ -48,9 +47,17 @@ def test_ingest_lands_three_files_and_replaces_only_its_date(spark, small, scrat
     assert bronze.finished_dates(spark, lake) == list(LOAD_DATES[:2])
 
 
-def test_missing_load_date_is_an_error(spark, scratch):
-    with pytest.raises(AnalysisException):
-        bronze.read_bronze(spark, Lake(scratch), [dt.date(2025, 1, 9)]).collect()
+def test_missing_or_unfinished_load_date_is_an_error(spark, small, scratch):
+    lake = Lake(scratch)
+    with pytest.raises(bronze.UnfinishedLoad):
+        bronze.read_bronze(spark, lake, [dt.date(2025, 1, 9)]).collect()
+    raw = raw_reports(spark, small)
+    jobs.ingest_batch(spark, raw, lake, 1)
+    bronze.write_manifest(spark, lake, LOAD_DATES[1], "started", None)
+    raw.limit(3).write.mode("overwrite").parquet(lake.dated(LOAD_DATES[1]))
+    with pytest.raises(bronze.UnfinishedLoad):
+        bronze.read_bronze(spark, lake, LOAD_DATES[:2])
+    assert bronze.read_bronze(spark, lake).count() == bronze.read_bronze(spark, lake, LOAD_DATES[:1]).count()
 
 
 def test_resume_after_a_stop_equals_one_clean_run(spark, small, scratch):
