@@ -20,13 +20,15 @@ from roadlake.operators.quality import duplicate_reports as duplicates
 from roadlake.schemas import RAW_SCHEMA
 from roadlake.plans.tables import (
     BATCH_OF_ID_SQL,
-    CLEANING_AUDIT_SQL,
     DOUBLE_OF_RAW_SQL,
     SEVERITY_OF_RAW_SQL,
     TEXT_OF_RAW_SQL,
     TIMESTAMP_OF_RAW_SQL,
+    double_sql,
     raw_reports,
+    severity_sql,
     silver_rows,
+    timestamp_sql,
     with_silver,
 )
 
@@ -106,6 +108,17 @@ FROM (SELECT DISTINCT City AS raw FROM accident_reports WHERE City IS NOT NULL)
 DATE_PARTS_SQL = with_silver(
     "SELECT DISTINCT Start_Time, year, month, day FROM silver WHERE Start_Time IS NOT NULL"
 )
+CLEANING_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"column\", count(*) FILTER ({name} IS NULL) AS raw_null, "
+    f"count(*) FILTER ({name} IS NOT NULL AND {parsed} IS NULL) AS failed, "
+    f"count({parsed}) AS parsed FROM accident_reports"
+    for name, parsed in (
+        ("Start_Time", timestamp_sql("Start_Time")),
+        ("Start_Lat", double_sql("Start_Lat")),
+        ("Start_Lng", double_sql("Start_Lng")),
+        ("Severity", severity_sql("Severity")),
+    )
+)
 SPLIT_BATCHES_SQL = f"SELECT ID, {BATCH_OF_ID_SQL} AS batch FROM (SELECT DISTINCT ID FROM accident_reports) d"
 SANITIZE_COLUMNS_SQL = r"""
 SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS name,

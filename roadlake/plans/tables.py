@@ -46,30 +46,34 @@ _DECIMAL_SQL = r"'^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$'"
 _TIMESTAMP_SHAPE_SQL = r"'\d{4}-\d{2}-\d{2}(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)?'"
 
 
-def _double_sql(col: str) -> str:
+def double_sql(col: str) -> str:
+    """SQL: the decimal number a text column spells, as a double; null otherwise."""
     return f"TRY_CAST(NULLIF(regexp_extract({col}, {_DECIMAL_SQL}, 1), '') AS DOUBLE)"
 
 
-def _severity_sql(col: str) -> str:
-    d = _double_sql(col)
+def severity_sql(col: str) -> str:
+    """SQL: the severity class of a text column, truncated toward zero."""
+    d = double_sql(col)
     return f"(CASE WHEN {d} > -2147483649 AND {d} < 2147483648 THEN CAST(trunc({d}) AS INTEGER) END)"
 
 
-def _timestamp_sql(col: str) -> str:
+def timestamp_sql(col: str) -> str:
+    """SQL: the timestamp a start-time text column denotes; null otherwise."""
     t = f"trim({col}, {_WHITE_SPACE_SQL})"
     clock = f"CASE WHEN length({t}) > 10 THEN substr({t}, 12, 8) ELSE '00:00:00' END"
     text = f"substr({t}, 1, 10) || ' ' || {clock} || '.' || rpad(substr({t}, 21, 6), 6, '0')"
     return f"(CASE WHEN regexp_full_match({t}, {_TIMESTAMP_SHAPE_SQL}) THEN TRY_CAST({text} AS TIMESTAMP) END)"
 
 
-def _text_sql(col: str) -> str:
+def text_sql(col: str) -> str:
+    """SQL: a text column trimmed of plain spaces and lower-cased."""
     return f"lower(trim({col}, ' '))"
 
 
-TIMESTAMP_OF_RAW_SQL = _timestamp_sql("raw")
-DOUBLE_OF_RAW_SQL = _double_sql("raw")
-SEVERITY_OF_RAW_SQL = _severity_sql("raw")
-TEXT_OF_RAW_SQL = _text_sql("raw")
+TIMESTAMP_OF_RAW_SQL = timestamp_sql("raw")
+DOUBLE_OF_RAW_SQL = double_sql("raw")
+SEVERITY_OF_RAW_SQL = severity_sql("raw")
+TEXT_OF_RAW_SQL = text_sql("raw")
 
 # The silver rows of the raw table.
 SILVER_ROWS_SQL = f"""
@@ -78,28 +82,14 @@ SELECT ID, Start_Time, Start_Lat, Start_Lng, Severity, Description, City, State,
        CAST(month(Start_Time) AS INTEGER) AS month,
        CAST(day(Start_Time) AS INTEGER) AS day
 FROM (
-  SELECT ID, {_timestamp_sql("Start_Time")} AS Start_Time,
-         {_double_sql("Start_Lat")} AS Start_Lat, {_double_sql("Start_Lng")} AS Start_Lng,
-         {_severity_sql("Severity")} AS Severity, {_text_sql("Description")} AS Description,
-         {_text_sql("City")} AS City, {_text_sql("State")} AS State
+  SELECT ID, {timestamp_sql("Start_Time")} AS Start_Time,
+         {double_sql("Start_Lat")} AS Start_Lat, {double_sql("Start_Lng")} AS Start_Lng,
+         {severity_sql("Severity")} AS Severity, {text_sql("Description")} AS Description,
+         {text_sql("City")} AS City, {text_sql("State")} AS State
   FROM accident_reports
 ) cleaned
 """
 
-# Per typed column: raw nulls, values that failed to parse, values parsed.
-CLEANING_AUDIT_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS \"column\", count(*) FILTER ({name} IS NULL) AS raw_null, "
-    f"count(*) FILTER ({name} IS NOT NULL AND {parsed} IS NULL) AS failed, "
-    f"count({parsed}) AS parsed FROM accident_reports"
-    for name, parsed in (
-        ("Start_Time", _timestamp_sql("Start_Time")),
-        ("Start_Lat", _double_sql("Start_Lat")),
-        ("Start_Lng", _double_sql("Start_Lng")),
-        ("Severity", _severity_sql("Severity")),
-    )
-)
-
-
 def with_silver(sql: str) -> str:
     """Prefix a query over ``silver`` with the silver rows as a named subquery."""
     return f"WITH silver AS ({SILVER_ROWS_SQL})\n{sql}"
