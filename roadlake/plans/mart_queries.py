@@ -73,7 +73,7 @@ def approx_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct cities per state."""
-    return sketches.approx_distinct(silver_rows(spark, tables_dir), "State", "City")
+    return sketches.approx_distinct(silver_rows(spark, tables_dir), "State", "City", name="cities")
 
 
 # DuckDB SQL stating each exact mart query over the raw table, for tests.
