@@ -122,3 +122,23 @@ def test_command_line_runs_the_flow(spark, small, scratch):
     assert main(["silver", "--lake", lake]) == 0
     assert main(["gold", "--lake", lake]) == 0
     assert spark.read.parquet(Lake(lake).gold).count() == 20
+
+
+def test_refresh_twice_gives_the_same_lake(spark, small, scratch):
+    export = f"{scratch}/export"
+    write_csv(raw_reports(spark, small), export, files=2)
+    lake = Lake(f"{scratch}/lake")
+
+    def snapshot():
+        gold = sorted(map(tuple, spark.read.parquet(lake.gold).collect()), key=str)
+        bronze_rows = bronze.read_bronze(spark, lake, with_load_date=True).groupBy("load_date").count().collect()
+        silver_rows = silver.read_partitioned(spark, lake.silver).count()
+        table_rows = spark.table(f"{jobs.DATABASE}.{jobs.TABLE}").count()
+        doc = spark.read.json(lake.metrics).columns
+        return gold, sorted(map(tuple, bronze_rows)), silver_rows, table_rows, sorted(doc)
+
+    first_gold = jobs.refresh_lake(spark, export, lake).collect()
+    first = snapshot()
+    jobs.refresh_lake(spark, export, lake)
+    assert snapshot() == first
+    assert len(first_gold) == 20 and first[2] == first[3] == raw_reports(spark, small).count()
