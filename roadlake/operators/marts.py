@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.functions.parsing import utc_wall_clock
+
 
 def row_count(df: DataFrame) -> DataFrame:
     """One row: the number of rows, repeats counted each time."""
@@ -76,6 +78,21 @@ def city_severity_counts(silver: DataFrame) -> DataFrame:
     return count_by(silver.select("City", "Severity"), ["City", "Severity"])
 
 
+def state_severity_counts(silver: DataFrame) -> DataFrame:
+    """Rows per (State, Severity) pair, the severity mix of each state."""
+    return count_by(silver.select("State", "Severity"), ["State", "Severity"])
+
+
+def weekday_hour_counts(silver: DataFrame) -> DataFrame:
+    """Rows per UTC day of week (1 = Sunday .. 7 = Saturday) and hour of day.
+
+    Rows without a parsed start time form one group with null weekday and hour.
+    """
+    wall = utc_wall_clock("Start_Time")
+    slots = silver.select(F.dayofweek(wall).alias("weekday"), F.hour(wall).alias("hour"))
+    return count_by(slots, ["weekday", "hour"])
+
+
 def severity_counts(frame: DataFrame) -> DataFrame:
     """Rows per Severity class."""
     return count_by(frame.select("Severity"), ["Severity"])

@@ -56,6 +56,16 @@ def city_severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.city_severity_counts(silver_rows(spark, tables_dir))
 
 
+def state_severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accident rows per (State, Severity): the severity mix of each state."""
+    return marts.state_severity_counts(silver_rows(spark, tables_dir))
+
+
+def weekday_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accident rows per UTC day of week and hour of day."""
+    return marts.weekday_hour_counts(silver_rows(spark, tables_dir))
+
+
 def namesake_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities whose name occurs in more than one state."""
     return marts.namesake_cities(silver_rows(spark, tables_dir))
@@ -96,3 +106,10 @@ NAMESAKE_CITIES_SQL = with_silver(
     "SELECT City, count(DISTINCT State) AS states, count(*) AS count FROM silver "
     "WHERE City IS NOT NULL AND State IS NOT NULL GROUP BY City HAVING count(DISTINCT State) >= 2"
 )
+STATE_SEVERITY_COUNTS_SQL = with_silver(
+    "SELECT State, Severity, count(*) AS count FROM silver GROUP BY State, Severity"
+)
+WEEKDAY_HOUR_COUNTS_SQL = with_silver(
+    "SELECT CAST(dayofweek(Start_Time) + 1 AS INTEGER) AS weekday, CAST(hour(Start_Time) AS INTEGER) AS hour, "
+    "count(*) AS count FROM silver GROUP BY ALL"
+)

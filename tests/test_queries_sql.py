@@ -20,6 +20,8 @@ CASES = [
     (M.monthly_counts, M.MONTHLY_COUNTS_SQL),
     (M.city_severity_counts, M.CITY_SEVERITY_COUNTS_SQL),
     (M.namesake_cities, M.NAMESAKE_CITIES_SQL),
+    (M.state_severity_counts, M.STATE_SEVERITY_COUNTS_SQL),
+    (M.weekday_hour_counts, M.WEEKDAY_HOUR_COUNTS_SQL),
     (C.parse_timestamp, C.PARSE_TIMESTAMP_SQL),
     (C.parse_coordinates, C.PARSE_COORDINATES_SQL),
     (C.parse_severity, C.PARSE_SEVERITY_SQL),
