@@ -91,6 +91,16 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def reliable_checkpoints(spark: SparkSession) -> None:
+    """Point reliable DataFrame checkpoints at the session's shared folder.
+
+    ``DataFrame.checkpoint()`` writes under the SparkContext's checkpoint
+    folder; when only the session names one, the context is given it.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
     return f"{shared_dir(spark)}/roadlake/{purpose}-{uuid.uuid4().hex[:12]}"
