@@ -85,16 +85,27 @@ def normalize_text(col: Column | str) -> Column:
     return F.lower(F.trim(as_column(col), F.lit(" ")))
 
 
-def utc_wall_clock(ts: Column | str) -> Column:
-    """Shift a timestamp so that session-zone field extraction reads UTC fields."""
-    return F.to_utc_timestamp(as_column(ts), F.current_timezone())
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(as_column(ts))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """The UTC hour of day (0 to 23) of a timestamp."""
+    seconds = F.unix_seconds(as_column(ts))
+    return F.floor(F.pmod(seconds, F.lit(86400)) / F.lit(3600)).cast("int")
 
 
 def date_parts(ts: Column | str) -> list[Column]:
-    """Calendar year, month and day of month of a timestamp, in UTC."""
-    wall = utc_wall_clock(ts)
+    """Calendar year, month and day of month of a timestamp, in UTC.
+
+    Computed from the epoch, so neither the session time zone nor daylight
+    saving changes them.
+    """
+    day = utc_day(ts)
     return [
-        F.year(wall).alias("year"),
-        F.month(wall).alias("month"),
-        F.dayofmonth(wall).alias("day"),
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.dayofmonth(day).alias("day"),
     ]

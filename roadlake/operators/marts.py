@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.parsing import utc_wall_clock
+from roadlake.functions.parsing import utc_day, utc_hour
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -88,8 +88,7 @@ def weekday_hour_counts(silver: DataFrame) -> DataFrame:
 
     Rows without a parsed start time form one group with null weekday and hour.
     """
-    wall = utc_wall_clock("Start_Time")
-    slots = silver.select(F.dayofweek(wall).alias("weekday"), F.hour(wall).alias("hour"))
+    slots = silver.select(F.dayofweek(utc_day("Start_Time")).alias("weekday"), utc_hour("Start_Time").alias("hour"))
     return count_by(slots, ["weekday", "hour"])
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from roadlake.functions import naming
 from roadlake.functions.parsing import (
+    date_parts,
     normalize_text,
     parse_double,
     parse_severity,
     parse_timestamp,
+    utc_hour,
 )
 
 
@@ -62,16 +64,24 @@ def test_timestamp(spark, ansi):
     ]
 
 
-def test_timestamp_ignores_session_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata", "Pacific/Chatham"])
+def test_timestamp_and_parts_ignore_session_zone(spark, zone):
+    values = ["2021-07-01 23:30:00", "2021-03-14 02:30:00", "2021-11-07 01:30:00", "1969-12-31 23:59:59", "2020-02-29"]
+    spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        df = spark.createDataFrame([("2021-07-01 23:30:00",)], "raw string")
-        row = df.select(
-            F.date_format(F.to_utc_timestamp(parse_timestamp("raw"), F.current_timezone()), "yyyy-MM-dd HH:mm").alias("t")
-        ).first()
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, raw string")
+        ts = parse_timestamp("raw")
+        rows = df.orderBy("i").select(
+            F.unix_seconds(ts).alias("epoch"), *date_parts(ts), utc_hour(ts).alias("hour")
+        ).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert row["t"] == "2021-07-01 23:30"
+    for value, row in zip(values, rows):
+        expected = dt.datetime.fromisoformat(value).replace(tzinfo=dt.timezone.utc)
+        assert row["epoch"] == int(expected.timestamp())
+        assert (row["year"], row["month"], row["day"], row["hour"]) == (
+            expected.year, expected.month, expected.day, expected.hour
+        )
 
 
 @pytest.mark.parametrize("ansi", [True, False])
