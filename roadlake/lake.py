@@ -18,10 +18,12 @@ LOAD_DATES = (date(2025, 1, 1), date(2025, 1, 2), date(2025, 1, 3))
 
 
 def as_date(value: date | str) -> date:
+    """A load date from a date or ISO text."""
     return value if isinstance(value, date) else date.fromisoformat(str(value))
 
 
 def load_date_of(batch: int) -> date:
+    """The load date of batch 1, 2 or 3."""
     if not 1 <= batch <= len(LOAD_DATES):
         raise ValueError(f"batch must be 1..{len(LOAD_DATES)}, got {batch}")
     return LOAD_DATES[batch - 1]
@@ -107,4 +109,5 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def new_lake(spark: SparkSession, purpose: str) -> Lake:
+    """A lake rooted in a fresh working folder under the shared folder."""
     return Lake(new_workspace(spark, purpose))

@@ -36,6 +36,7 @@ def distinct_scored(predictions: DataFrame, run_id: str | None = None, labeled_o
 
 
 def labeled(df: DataFrame) -> DataFrame:
+    """Rows whose actual class is known."""
     return df.where(F.col("Severity").isNotNull())
 
 

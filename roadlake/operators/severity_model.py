@@ -63,6 +63,7 @@ def with_side(frame: DataFrame) -> DataFrame:
 
 
 def side(frame: DataFrame, which: str) -> DataFrame:
+    """The rows of one side, 'train' or 'test'."""
     return with_side(frame).where(F.col("side") == F.lit(which)).drop("side")
 
 
@@ -95,6 +96,7 @@ def category_indexes(frame: DataFrame, cols: Sequence[str] = CATEGORICAL_COLUMNS
 
 
 def indexer(cols: Sequence[str] = CATEGORICAL_COLUMNS) -> StringIndexer:
+    """Category indexes by falling frequency; unseen and null values share the last index."""
     return StringIndexer(
         inputCols=list(cols),
         outputCols=[f"{c}_index" for c in cols],
@@ -104,11 +106,13 @@ def indexer(cols: Sequence[str] = CATEGORICAL_COLUMNS) -> StringIndexer:
 
 
 def assembler(features: Sequence[str] = FEATURE_COLUMNS) -> VectorAssembler:
+    """The unscaled feature vector in the model's fixed order."""
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
 def forest(num_trees: int = NUM_TREES, max_bins: int = MAX_BINS, max_depth: int = MAX_DEPTH,
            seed: int = SEED) -> RandomForestClassifier:
+    """The multiclass forest on the nominal label, with bounded per-pass node memory."""
     return RandomForestClassifier(
         labelCol=LABEL_COLUMN,
         featuresCol="features",
@@ -170,6 +174,7 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Restore a stored pipeline for scoring."""
     return PipelineModel.load(path)
 
 

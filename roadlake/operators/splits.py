@@ -24,6 +24,7 @@ from roadlake.functions.buckets import (
 
 
 def split_by_key(df: DataFrame, weights: Sequence[float], salt: str, key: str | None, seed: int) -> list[DataFrame]:
+    """One DataFrame per share: keyed filters, or randomSplit without a key."""
     if key is None:
         return df.randomSplit(list(weights), seed)
     share = keyed_bucket(key, weights, salt)

@@ -37,6 +37,8 @@ VIEW = "silver_accidents_view"
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What one landing wrote: its load date, the source rows seen and the batch rows."""
+
     load_date: date
     source_rows: int
     rows: int
@@ -133,6 +135,8 @@ def lake_training_frame(spark: SparkSession, lake: Lake, silver_df: DataFrame |
 
 @dataclass
 class TrainingResult:
+    """The fitted pipeline, its holdout predictions and holdout accuracy."""
+
     model: PipelineModel
     holdout: DataFrame
     accuracy: float | None

@@ -17,6 +17,7 @@ METRICS_DOCUMENTS = "metrics_documents"
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table of the folder, by name."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
