@@ -7,6 +7,7 @@ Examples::
     python -m roadlake silver --lake hdfs:///lakes/accidents --dates 2025-01-01 2025-01-03
     python -m roadlake publish --lake hdfs:///lakes/accidents --db accidents_db --table silver_accidents
     python -m roadlake gold --lake hdfs:///lakes/accidents
+    python -m roadlake marts --lake hdfs:///lakes/accidents --names geo_metrics time_metrics
     python -m roadlake train --lake hdfs:///lakes/accidents
     python -m roadlake evaluate --lake hdfs:///lakes/accidents
     python -m roadlake report --lake hdfs:///lakes/accidents
@@ -49,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--db", default=jobs.DATABASE)
     publish.add_argument("--table", default=jobs.TABLE)
     publish.add_argument("--drop-first", action="store_true")
+    mart = command("marts", "write data-mart tables from silver")
+    mart.add_argument("--names", nargs="*", choices=sorted(jobs.MARTS), help="default: all")
     gold = command("gold", "write the top cities")
     gold.add_argument("--k", type=int, default=jobs.GOLD_SIZE)
     command("train", "fit, save and score the severity forest")
@@ -73,6 +76,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.build_silver(spark, lake, args.dates or None)
     elif args.command == "publish":
         jobs.publish_silver(spark, lake, args.db, args.table, drop_first=args.drop_first)
+    elif args.command == "marts":
+        jobs.write_marts(spark, lake, args.names or tuple(jobs.MARTS))
     elif args.command == "gold":
         jobs.top_cities(spark, lake, args.k)
     elif args.command == "train":

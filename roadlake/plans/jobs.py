@@ -127,6 +127,36 @@ def top_cities(spark: SparkSession, lake: Lake, k: int = GOLD_SIZE) -> DataFrame
     return write_gold(spark, silver.read_partitioned(spark, lake.silver), lake, k)
 
 
+# Data-mart tables computed from silver, by name.
+MARTS = {
+    "city_counts": marts.city_counts,
+    "geo_metrics": marts.geo_metrics,
+    "time_metrics": marts.time_metrics,
+    "top_places": marts.top_places,
+    "state_counts": marts.state_counts,
+    "monthly_counts": marts.monthly_counts,
+    "city_severity_counts": marts.city_severity_counts,
+    "state_severity_counts": marts.state_severity_counts,
+    "weekday_hour_counts": marts.weekday_hour_counts,
+    "namesake_cities": marts.namesake_cities,
+}
+
+
+def write_marts(spark: SparkSession, lake: Lake, names: Iterable[str] = tuple(MARTS)) -> list[str]:
+    """Compute the named data-mart tables from the lake's silver and replace each.
+
+    Each table lands at ``<root>/marts/<name>``; each reads only the silver
+    columns it counts. Returns the paths written.
+    """
+    rows = silver.read_partitioned(spark, lake.silver)
+    written = []
+    for name in names:
+        path = f"{lake.root}/marts/{name}"
+        write_mart(MARTS[name](rows), path)
+        written.append(path)
+    return written
+
+
 def lake_training_frame(spark: SparkSession, lake: Lake, silver_df: DataFrame | None = None) -> DataFrame:
     """The model input: silver (the lake's unless given) restricted to the lake's gold cities."""
     rows = silver_df if silver_df is not None else silver.read_partitioned(spark, lake.silver)

@@ -122,6 +122,9 @@ def test_command_line_runs_the_flow(spark, small, scratch):
     assert main(["silver", "--lake", lake]) == 0
     assert main(["gold", "--lake", lake]) == 0
     assert spark.read.parquet(Lake(lake).gold).count() == 20
+    assert main(["marts", "--lake", lake, "--names", "geo_metrics", "weekday_hour_counts"]) == 0
+    places = spark.read.parquet(f"{lake}/marts/geo_metrics")
+    assert places.agg(F.sum("count")).first()[0] == raw_reports(spark, small).count()
 
 
 def test_refresh_twice_gives_the_same_lake(spark, small, scratch):
