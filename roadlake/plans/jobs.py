@@ -66,14 +66,17 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, lake: Lake, batch: int,
     One pass over the source counts its rows, picks the batch by ID hash and
     writes ``files`` Parquet files (``None``: files sized by adaptive
     execution), replacing only that load date. The folder is marked
-    unfinished before and finished after the write.
+    unfinished before and finished after the write. The batch's row count is
+    taken in the writing tasks and is exact; the source count is taken before
+    the shuffle and is a log figure that a recomputed task can inflate (the
+    exact figure is ``source_row_count``).
     """
     load_date = load_date_of(batch)
     source_seen, batch_seen = Observation(f"source-{batch}"), Observation(f"batch-{batch}")
     renamed = sanitize_columns(raw).observe(source_seen, F.count(F.lit(1)).alias("rows"))
-    rows = renamed.where(load_batch("ID") == F.lit(batch)).observe(batch_seen, F.count(F.lit(1)).alias("rows"))
+    rows = renamed.where(load_batch("ID") == F.lit(batch))
     bronze.write_manifest(spark, lake, load_date, "started", None)
-    bronze.write_dated_batch(rows, lake.dated(load_date), files)
+    bronze.write_dated_batch(rows, lake.dated(load_date), files, observation=batch_seen)
     report = LoadReport(load_date, int(source_seen.get["rows"]), int(batch_seen.get["rows"]))
     bronze.write_manifest(spark, lake, load_date, "finished", report.rows)
     log.info("landed %s: %d of %d source rows", load_date, report.rows, report.source_rows)

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.lake import Lake, as_date
@@ -23,15 +23,19 @@ FILES_PER_LOAD = 3
 DATED_FILE = r"/(\d{4})/(\d{2})/(\d{2})/[^/]+$"
 
 
-def write_dated_batch(df: DataFrame, path: str, files: int | None = FILES_PER_LOAD) -> None:
+def write_dated_batch(df: DataFrame, path: str, files: int | None = FILES_PER_LOAD,
+                      observation: Observation | None = None) -> None:
     """Replace one load-date folder with evenly filled Parquet files.
 
     ``files`` fixes the number of files (3 by default, as the landing layout
     expects). For very large loads pass ``None``: the rows are then rebalanced
     into files of the adaptive advisory size, so no single task writes a
-    multi-terabyte file.
+    multi-terabyte file. An ``observation`` counts the rows written, in the
+    writing tasks.
     """
     out = df.hint("rebalance") if files is None else df.repartition(files)
+    if observation is not None:
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").parquet(path)
 
 

@@ -21,10 +21,11 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = DATE_PARTS)
     several tasks. Returns the number of rows written, counted in the same pass.
     """
     observation = Observation("silver_write")
-    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    # Counted after the shuffle, in the writing tasks, so a recomputed map task
+    # cannot count its rows twice.
+    counted = df.hint("rebalance", *by).observe(observation, F.count(F.lit(1)).alias("rows"))
     (
-        counted.hint("rebalance", *by)
-        .write.mode("overwrite")
+        counted.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)
         .parquet(path)
