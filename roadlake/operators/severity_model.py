@@ -140,16 +140,48 @@ def labeled_for_training(train: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
+# Copies of one row handed to a task at a time when laying rows out.
+COPIES_PER_CHUNK = 10_000
+
+
+def stable_layout(rows: DataFrame, partitions: int, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """The same rows, spread over ``partitions`` in an order fixed by their content.
+
+    Identical rows are counted (partial aggregation, so a group of copies
+    holding a large share of all rows costs one row per task); each group's
+    copies are cut into chunks of at most ``chunk`` copies, chunks are placed
+    by a hash of (content, chunk number), expanded, and sorted within their
+    partition. Any input layout of the same multiset of rows gives the same
+    partitions in the same order, and no task expands more than the chunks it
+    is given.
+    """
+    cols = rows.columns
+    copies = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = copies.select(
+        *cols,
+        "_copies",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(chunk)))).alias("_chunk"),
+    )
+    content = F.xxhash64(*cols)
+    placed = chunks.repartition(partitions, content, F.col("_chunk"))
+    in_chunk = F.least(F.lit(chunk), F.col("_copies") - F.col("_chunk") * F.lit(chunk))
+    expanded = placed.select(*cols, "_chunk", F.explode(F.sequence(F.lit(1), in_chunk)).alias("_copy"))
+    return expanded.sortWithinPartitions(content, *cols, "_chunk", "_copy").drop("_chunk", "_copy")
+
+
 def fit_pipeline(train: DataFrame, num_trees: int = NUM_TREES, max_bins: int = MAX_BINS,
-                 seed: int = SEED) -> PipelineModel:
+                 seed: int = SEED, partitions: int | None = None) -> PipelineModel:
     """Fit indexers, assembler and forest on training rows only.
 
-    The rows are spread evenly over one partition per core and persisted
-    (memory, spilling to disk) while the indexers and the tree levels pass over
-    them, then released; a lost executor recomputes its part from the scan.
+    The rows are laid out by ``stable_layout`` over ``partitions`` (default:
+    one per core), so the same training rows and partition count give the same
+    forest on every run. They are persisted (memory, spilling to disk) while
+    the indexers and the tree levels pass over them, then released; a lost
+    executor recomputes its part from the scan.
     """
-    slots = train.sparkSession.sparkContext.defaultParallelism
-    rows = labeled_for_training(train).repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
+    slots = partitions or train.sparkSession.sparkContext.defaultParallelism
+    learnable = train.where((F.col(LABEL) >= 0) & (F.col(LABEL) < NUM_CLASSES))
+    rows = labeled_for_training(stable_layout(learnable, slots)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pipeline = Pipeline(stages=[indexer(), assembler(), forest(num_trees, max_bins, seed=seed)])
         return pipeline.fit(rows)

@@ -93,3 +93,28 @@ def test_out_of_range_labels_do_not_break_the_fit(spark):
     assert model.stages[-1].numClasses == 5
     assert model.transform(frame).count() == 300
     assert ev.accuracy(model.transform(frame)).first()["accuracy"] is not None
+
+
+def test_stable_layout_keeps_rows_and_ignores_input_layout(spark):
+    # Made-up rows for the test: a heavy group of identical copies beside distinct rows.
+    rows = [("A-1", 1.0)] * 2500 + [(f"A-{i}", float(i)) for i in range(2, 400)] + [("A-2", 2.0)] * 3
+    df = spark.createDataFrame(rows, "ID string, v double")
+    a = sm.stable_layout(df.repartition(7), 5, chunk=100)
+    b = sm.stable_layout(df.coalesce(1), 5, chunk=100)
+    parts_a = a.rdd.glom().map(lambda p: [tuple(r) for r in p]).collect()
+    parts_b = b.rdd.glom().map(lambda p: [tuple(r) for r in p]).collect()
+    assert parts_a == parts_b
+    assert sorted(r for p in parts_a for r in p) == sorted(rows)
+    assert max(len(p) for p in parts_a) < len(rows) * 0.6
+
+
+def test_same_rows_give_the_same_forest(spark, trained):
+    lake, _ = trained
+    frame = jobs.lake_training_frame(spark, lake)
+    train = sm.side(frame, "train")
+    test = sm.side(frame, "test")
+    first = sm.fit_pipeline(train.repartition(3), num_trees=10, partitions=4)
+    second = sm.fit_pipeline(train.coalesce(1), num_trees=10, partitions=4)
+    a = sm.predict(first, test).select("ID", "prediction", "probability").collect()
+    b = sm.predict(second, test).select("ID", "prediction", "probability").collect()
+    assert sorted(map(str, a)) == sorted(map(str, b))
