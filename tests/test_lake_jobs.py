@@ -7,6 +7,7 @@ import glob
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from roadlake.lake import LOAD_DATES, Lake
@@ -145,3 +146,14 @@ def test_refresh_twice_gives_the_same_lake(spark, small, scratch):
     jobs.refresh_lake(spark, export, lake)
     assert snapshot() == first
     assert len(first_gold) == 20 and first[2] == first[3] == raw_reports(spark, small).count()
+
+
+def test_failures_propagate(spark, scratch):
+    from roadlake.functions.naming import ColumnNameCollision
+
+    with pytest.raises(AnalysisException):
+        jobs.publish_silver(spark, Lake(f"{scratch}/empty"), "roadlake_fail_db", "silver_t")
+    # Made-up column names for the test: two names that land as the same name.
+    clashing = spark.createDataFrame([("A-1", 1, 2)], "ID string, `Wind Speed` int, wind_speed int")
+    with pytest.raises(ColumnNameCollision):
+        jobs.ingest_batch(spark, clashing, Lake(f"{scratch}/clash"), 1)
