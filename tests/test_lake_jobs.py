@@ -55,7 +55,7 @@ def test_missing_or_unfinished_load_date_is_an_error(spark, small, scratch):
     raw = raw_reports(spark, small)
     jobs.ingest_batch(spark, raw, lake, 1)
     bronze.write_manifest(spark, lake, LOAD_DATES[1], "started", None)
-    raw.limit(3).write.mode("overwrite").parquet(lake.dated(LOAD_DATES[1]))
+    spark.read.parquet(lake.dated(LOAD_DATES[0])).write.mode("overwrite").parquet(lake.dated(LOAD_DATES[1]))
     with pytest.raises(bronze.UnfinishedLoad):
         bronze.read_bronze(spark, lake, LOAD_DATES[:2])
     assert bronze.read_bronze(spark, lake).count() == bronze.read_bronze(spark, lake, LOAD_DATES[:1]).count()
@@ -68,7 +68,7 @@ def test_resume_after_a_stop_equals_one_clean_run(spark, small, scratch):
     stopped = Lake(f"{scratch}/stopped")
     jobs.ingest_batch(spark, raw, stopped, 1)
     bronze.write_manifest(spark, stopped, LOAD_DATES[1], "started", None)
-    raw.limit(5).write.mode("overwrite").parquet(stopped.dated(LOAD_DATES[1]))
+    spark.read.parquet(stopped.dated(LOAD_DATES[0])).write.mode("overwrite").parquet(stopped.dated(LOAD_DATES[1]))
     assert bronze.finished_dates(spark, stopped) == [LOAD_DATES[0]]
     jobs.resume_ingest(spark, raw, stopped)
     jobs.resume_ingest(spark, raw, stopped)
