@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--db", default=jobs.DATABASE)
     publish.add_argument("--table", default=jobs.TABLE)
     publish.add_argument("--drop-first", action="store_true")
+    publish.add_argument("--external", action="store_true", help="register the silver tree instead of copying it")
     mart = command("marts", "write data-mart tables from silver")
     mart.add_argument("--names", nargs="*", choices=sorted(jobs.MARTS), help="default: all")
     gold = command("gold", "write the top cities")
@@ -75,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "silver":
         jobs.build_silver(spark, lake, args.dates or None)
     elif args.command == "publish":
-        jobs.publish_silver(spark, lake, args.db, args.table, drop_first=args.drop_first)
+        jobs.publish_silver(spark, lake, args.db, args.table, drop_first=args.drop_first, external=args.external)
     elif args.command == "marts":
         jobs.write_marts(spark, lake, args.names or tuple(jobs.MARTS))
     elif args.command == "gold":

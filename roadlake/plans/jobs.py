@@ -107,15 +107,23 @@ def build_silver(spark: SparkSession, lake: Lake, load_dates: Iterable[date | st
 
 
 def publish_silver(spark: SparkSession, lake: Lake, db: str = DATABASE, table: str = TABLE,
-                   drop_first: bool = False, location: str | None = None) -> DataFrame:
-    """Publish silver as a managed catalog table and return it read back by name.
-
-    The database is created when absent; the table is replaced, and dropped
-    first only when ``drop_first``. Read and write errors propagate.
+                   drop_first: bool = False, location: str | None = None,
+                   external: bool = False) -> DataFrame:
+    """Publish silver as a catalog table and return it read back by name.
+
+    The database is created when absent. By default the table is a managed,
+    unpartitioned copy of silver that is replaced, and dropped first only when
+    ``drop_first``. With ``external`` the silver tree itself is registered as
+    a partitioned table, so nothing is copied however large silver is, and
+    filters on year, month and day prune folders. Read and write errors
+    propagate.
     """
     catalog.prepare_database(spark, db, location=location, drop_table=table if drop_first else None)
     catalog.register_view(silver.read_partitioned(spark, lake.silver), VIEW)
-    qualified = catalog.save_table(spark.table(VIEW), db, table)
+    if external:
+        qualified = catalog.register_external(spark, db, table, lake.silver)
+    else:
+        qualified = catalog.save_table(spark.table(VIEW), db, table)
     return spark.sql(f"SELECT * FROM {qualified}")
 
 

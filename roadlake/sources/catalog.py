@@ -35,3 +35,19 @@ def save_table(df: DataFrame, db: str, table: str) -> str:
     qualified = f"{_checked(db)}.{_checked(table)}"
     df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
     return qualified
+
+
+def register_external(spark: SparkSession, db: str, table: str, path: str) -> str:
+    """Name a partitioned Parquet tree in the catalog without copying it.
+
+    An existing table of that name is dropped first (dropping an external table
+    leaves its files); the partitions found under ``path`` are registered, so
+    SQL filters on partition columns prune folders. Returns the qualified name.
+    """
+    qualified = f"{_checked(db)}.{_checked(table)}"
+    if "'" in path:
+        raise ValueError(f"path may not hold a quote: {path!r}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    return qualified

@@ -106,6 +106,10 @@ def test_publish_and_rank(spark, small, scratch):
     second = jobs.publish_silver(spark, lake, "roadlake_test_db", "silver_t", drop_first=True).collect()
     assert len(first) == raw_reports(spark, small).count()
     assert sorted(map(str, first)) == sorted(map(str, second))
+    external = jobs.publish_silver(spark, lake, "roadlake_test_db", "silver_ext", external=True)
+    assert sorted(map(str, external.collect())) == sorted(map(str, second))
+    pruned = spark.sql("SELECT * FROM roadlake_test_db.silver_ext WHERE year = 2021")
+    assert "PartitionFilters: [isnotnull(year" in pruned._jdf.queryExecution().executedPlan().toString()
     gold = jobs.top_cities(spark, lake)
     assert gold.count() == 20
     assert gold.columns == ["City", "count"]
