@@ -3,6 +3,7 @@
 Examples::
 
     python -m roadlake ingest --lake hdfs:///lakes/accidents --export hdfs:///landing/accidents.csv --batch 2
+    python -m roadlake land --lake hdfs:///lakes/accidents --export hdfs:///landing/2025-01-04.csv --date 2025-01-04
     python -m roadlake resume --lake hdfs:///lakes/accidents --export hdfs:///landing/accidents.csv
     python -m roadlake silver --lake hdfs:///lakes/accidents --dates 2025-01-01 2025-01-03
     python -m roadlake publish --lake hdfs:///lakes/accidents --db accidents_db --table silver_accidents
@@ -43,6 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", "land one batch of the export in bronze", export=True)
     ingest.add_argument("--batch", type=int, required=True, choices=(1, 2, 3))
     ingest.add_argument("--files", type=int, default=3, help="files per load folder; 0 sizes them adaptively")
+    land = command("land", "land a whole export under one load date", export=True)
+    land.add_argument("--date", required=True, help="load date, yyyy-mm-dd")
+    land.add_argument("--files", type=int, default=3, help="files per load folder; 0 sizes them adaptively")
     command("resume", "land every batch not yet finished", export=True)
     silver = command("silver", "rebuild silver from bronze load dates")
     silver.add_argument("--dates", nargs="*", help="load dates (yyyy-mm-dd); default all finished")
@@ -71,6 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "ingest":
         raw = jobs.read_export(spark, args.export)
         jobs.ingest_batch(spark, raw, lake, args.batch, files=args.files or None)
+    elif args.command == "land":
+        jobs.land_export(spark, jobs.read_export(spark, args.export), lake, args.date, files=args.files or None)
     elif args.command == "resume":
         jobs.resume_ingest(spark, jobs.read_export(spark, args.export), lake)
     elif args.command == "silver":

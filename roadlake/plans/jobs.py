@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.buckets import load_batch
 from roadlake.functions.naming import sanitized_names
-from roadlake.lake import LOAD_DATES, Lake, load_date_of
+from roadlake.lake import LOAD_DATES, Lake, as_date, load_date_of
 from roadlake.operators import evaluation, marts
 from roadlake.operators import severity_model as sm
 from roadlake.operators.cleaning import clean_reports
@@ -59,30 +59,46 @@ def source_row_count(raw: DataFrame) -> DataFrame:
     return marts.row_count(raw)
 
 
-def ingest_batch(spark: SparkSession, raw: DataFrame, lake: Lake, batch: int,
-                 files: int | None = bronze.FILES_PER_LOAD) -> LoadReport:
-    """Land one batch of the raw export in its load-date folder.
-
-    One pass over the source counts its rows, picks the batch by ID hash and
-    writes ``files`` Parquet files (``None``: files sized by adaptive
-    execution), replacing only that load date. The folder is marked
-    unfinished before and finished after the write. The batch's row count is
-    taken in the writing tasks and is exact; the source count is taken before
-    the shuffle and is a log figure that a recomputed task can inflate (the
-    exact figure is ``source_row_count``).
+def land_export(spark: SparkSession, raw: DataFrame, lake: Lake, load_date: date | str,
+                files: int | None = bronze.FILES_PER_LOAD) -> LoadReport:
+    """Land a whole export under one load date, replacing only that date's folder.
+
+    Column names are sanitized and ``files`` Parquet files are written
+    (``None``: files sized by adaptive execution). The folder is marked
+    unfinished before and finished after the write. Rows written are counted in
+    the writing tasks and are exact; the source rows are counted before the
+    shuffle, a log figure that a recomputed task can inflate (the exact figure
+    is ``source_row_count``).
     """
-    load_date = load_date_of(batch)
-    source_seen, batch_seen = Observation(f"source-{batch}"), Observation(f"batch-{batch}")
-    renamed = sanitize_columns(raw).observe(source_seen, F.count(F.lit(1)).alias("rows"))
-    rows = renamed.where(load_batch("ID") == F.lit(batch))
+    return _land(spark, sanitize_columns(raw), lake, load_date, files, None)
+
+
+def _land(spark: SparkSession, renamed: DataFrame, lake: Lake, load_date: date | str,
+          files: int | None, batch: int | None) -> LoadReport:
+    load_date = as_date(load_date)
+    tag = load_date.isoformat()
+    source_seen, written = Observation(f"source-{tag}"), Observation(f"landed-{tag}")
+    rows = renamed.observe(source_seen, F.count(F.lit(1)).alias("rows"))
+    if batch is not None:
+        rows = rows.where(load_batch("ID") == F.lit(batch))
     bronze.write_manifest(spark, lake, load_date, "started", None)
-    bronze.write_dated_batch(rows, lake.dated(load_date), files, observation=batch_seen)
-    report = LoadReport(load_date, int(source_seen.get["rows"]), int(batch_seen.get["rows"]))
+    bronze.write_dated_batch(rows, lake.dated(load_date), files, observation=written)
+    report = LoadReport(load_date, int(source_seen.get["rows"]), int(written.get["rows"]))
     bronze.write_manifest(spark, lake, load_date, "finished", report.rows)
     log.info("landed %s: %d of %d source rows", load_date, report.rows, report.source_rows)
     return report
 
 
+def ingest_batch(spark: SparkSession, raw: DataFrame, lake: Lake, batch: int,
+                 files: int | None = bronze.FILES_PER_LOAD) -> LoadReport:
+    """Land one of the three batches of the raw export under its load date.
+
+    The batch is picked by an MD5 hash of the report ID (shares 33/33/34%), in
+    the same single pass that lands it; see ``land_export``.
+    """
+    return _land(spark, sanitize_columns(raw), lake, load_date_of(batch), files, batch)
+
+
 def resume_ingest(spark: SparkSession, raw: DataFrame, lake: Lake) -> list[LoadReport]:
     """Land every batch whose folder is not finished; finished folders stay as they are."""
     done = set(bronze.finished_dates(spark, lake))

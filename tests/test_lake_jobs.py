@@ -124,12 +124,15 @@ def test_command_line_runs_the_flow(spark, small, scratch):
     for batch in ("1", "2", "3"):
         assert main(["ingest", "--lake", lake, "--export", export, "--batch", batch]) == 0
     assert main(["resume", "--lake", lake, "--export", export]) == 0
+    assert main(["land", "--lake", lake, "--export", export, "--date", "2025-01-09", "--files", "0"]) == 0
+    assert bronze.finished_dates(spark, Lake(lake))[-1] == dt.date(2025, 1, 9)
+    assert bronze.read_bronze(spark, Lake(lake), ["2025-01-09"]).count() == raw_reports(spark, small).count()
     assert main(["silver", "--lake", lake]) == 0
     assert main(["gold", "--lake", lake]) == 0
     assert spark.read.parquet(Lake(lake).gold).count() == 20
     assert main(["marts", "--lake", lake, "--names", "geo_metrics", "weekday_hour_counts"]) == 0
     places = spark.read.parquet(f"{lake}/marts/geo_metrics")
-    assert places.agg(F.sum("count")).first()[0] == raw_reports(spark, small).count()
+    assert places.agg(F.sum("count")).first()[0] == 2 * raw_reports(spark, small).count()
 
 
 def test_refresh_twice_gives_the_same_lake(spark, small, scratch):
