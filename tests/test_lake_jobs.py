@@ -131,6 +131,11 @@ def test_command_line_runs_the_flow(spark, small, scratch):
     assert main(["gold", "--lake", lake]) == 0
     assert spark.read.parquet(Lake(lake).gold).count() == 20
     assert main(["marts", "--lake", lake, "--names", "geo_metrics", "weekday_hour_counts"]) == 0
+    assert main(["publish", "--lake", lake, "--db", "roadlake_cli_db", "--table", "silver_cli", "--external"]) == 0
+    assert main(["train", "--lake", lake]) == 0
+    assert main(["evaluate", "--lake", lake]) == 0
+    assert main(["report", "--lake", lake]) == 0
+    assert spark.read.json(Lake(lake).metrics).count() == 1
     places = spark.read.parquet(f"{lake}/marts/geo_metrics")
     assert places.agg(F.sum("count")).first()[0] == 2 * raw_reports(spark, small).count()
 
