@@ -51,3 +51,16 @@ def test_write_and_read_back(spark, scratch):
     back = metrics_docs.read_metrics(spark, f"{scratch}/m")
     assert back.collect() == doc.collect()
     assert sorted(tuple(r) for r in metrics_docs.cells_of(back).collect()) == [(1, 1.0, 3), (2, 1.0, 1)]
+
+
+def test_read_indented_document_file(spark, scratch):
+    import os
+
+    # Made-up document for the test, written the way a person-facing indented file looks.
+    os.makedirs(f"{scratch}/doc", exist_ok=True)
+    with open(f"{scratch}/doc/metrics.json", "w") as handle:
+        handle.write('{\n  "accuracy": 0.75,\n  "confusion_matrix": [\n    {"Severity": 2, "prediction": 2.0, "count": 3},\n'
+                     '    {"Severity": 1, "prediction": 2.0, "count": 1}\n  ]\n}\n')
+    doc = metrics_docs.read_metrics(spark, f"{scratch}/doc", multiline=True).first()
+    assert doc["accuracy"] == 0.75
+    assert [tuple(c) for c in doc["confusion_matrix"]] == [(2, 2.0, 3), (1, 2.0, 1)]
