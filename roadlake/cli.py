@@ -12,6 +12,7 @@ Examples::
     python -m roadlake train --lake hdfs:///lakes/accidents
     python -m roadlake evaluate --lake hdfs:///lakes/accidents
     python -m roadlake report --lake hdfs:///lakes/accidents
+    python -m roadlake dashboard --lake hdfs:///lakes/accidents
     python -m roadlake refresh --lake hdfs:///lakes/accidents --export hdfs:///landing/accidents.csv
 
 The session comes from the launch (master, memory, ``spark.checkpoint.dir``).
@@ -62,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     command("train", "fit, save and score the severity forest")
     command("evaluate", "print holdout confusion cells and accuracy")
     command("report", "write the holdout metrics document")
+    command("dashboard", "print the stored metrics document as accuracy text and confusion grid")
     command("refresh", "run the whole flow", export=True)
     return parser
 
@@ -93,6 +95,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.evaluate_severity(spark, lake).show(100, truncate=False)
     elif args.command == "report":
         jobs.metrics_report(spark, lake).show(truncate=False)
+    elif args.command == "dashboard":
+        jobs.dashboard(spark, lake).orderBy("Severity").show(100, truncate=False)
     elif args.command == "refresh":
         jobs.refresh_lake(spark, args.export, lake)
     return 0

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.buckets import load_batch
+from roadlake.functions.formatting import accuracy_percent
 from roadlake.functions.naming import sanitized_names
 from roadlake.lake import LOAD_DATES, Lake, as_date, load_date_of
 from roadlake.operators import evaluation, marts
@@ -235,6 +236,20 @@ def metrics_report(spark: SparkSession, lake: Lake, silver_df: DataFrame | None
     return metrics_docs.read_metrics(spark, lake.metrics)
 
 
+def dashboard(spark: SparkSession, lake: Lake, multiline: bool = False) -> DataFrame:
+    """The stored metrics document as the dashboard shows it.
+
+    One row per actual class: the accuracy as two-decimal percentage text and
+    the counts predicted as classes 1 to 4 (0 where none). A missing document
+    is an error; a document without cells gives no rows.
+    """
+    document = metrics_docs.read_metrics(spark, lake.metrics, multiline)
+    cells = document.select(F.col("accuracy"), F.inline("confusion_matrix"))
+    grid = evaluation.confusion_pivot(cells.withColumn("accuracy_pct", accuracy_percent("accuracy")),
+                                      keys=["accuracy_pct"])
+    return grid.select("Severity", "accuracy_pct", *[f"pred_{c}" for c in evaluation.GRID_CLASSES])
+
+
 def score_reports(spark: SparkSession, silver_df: DataFrame, gold: DataFrame, model: PipelineModel) -> DataFrame:
     """Score complete top-city silver rows: ID, prediction and class probabilities."""
     rows = marts.restrict_to_keys(silver_df, gold, on="City")

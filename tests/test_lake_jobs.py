@@ -136,6 +136,13 @@ def test_command_line_runs_the_flow(spark, small, scratch):
     assert main(["evaluate", "--lake", lake]) == 0
     assert main(["report", "--lake", lake]) == 0
     assert spark.read.json(Lake(lake).metrics).count() == 1
+    assert main(["dashboard", "--lake", lake]) == 0
+    grid = jobs.dashboard(spark, Lake(lake)).collect()
+    doc = spark.read.json(Lake(lake).metrics).first()
+    assert sum(r["pred_1"] + r["pred_2"] + r["pred_3"] + r["pred_4"] for r in grid) == sum(
+        c["count"] for c in doc["confusion_matrix"] if c["prediction"] in (1.0, 2.0, 3.0, 4.0)
+    )
+    assert {r["accuracy_pct"] for r in grid} == {f"{round(doc['accuracy'] * 100, 2):.2f}%"}
     places = spark.read.parquet(f"{lake}/marts/geo_metrics")
     assert places.agg(F.sum("count")).first()[0] == 2 * raw_reports(spark, small).count()
 
