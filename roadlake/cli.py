@@ -13,6 +13,7 @@ Examples::
     python -m roadlake evaluate --lake hdfs:///lakes/accidents
     python -m roadlake report --lake hdfs:///lakes/accidents
     python -m roadlake dashboard --lake hdfs:///lakes/accidents
+    python -m roadlake score --lake hdfs:///lakes/accidents --run-id rf-20250110
     python -m roadlake refresh --lake hdfs:///lakes/accidents --export hdfs:///landing/accidents.csv
 
 The session comes from the launch (master, memory, ``spark.checkpoint.dir``).
@@ -64,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     command("evaluate", "print holdout confusion cells and accuracy")
     command("report", "write the holdout metrics document")
     command("dashboard", "print the stored metrics document as accuracy text and confusion grid")
+    score = command("score", "score complete top-city rows with the saved model, stored per run")
+    score.add_argument("--run-id", required=True)
     command("refresh", "run the whole flow", export=True)
     return parser
 
@@ -97,6 +100,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.metrics_report(spark, lake).show(truncate=False)
     elif args.command == "dashboard":
         jobs.dashboard(spark, lake).orderBy("Severity").show(100, truncate=False)
+    elif args.command == "score":
+        jobs.write_predictions(spark, lake, args.run_id)
     elif args.command == "refresh":
         jobs.refresh_lake(spark, args.export, lake)
     return 0

@@ -63,6 +63,10 @@ class Lake:
     def metrics(self) -> str:
         return f"{self.root}/metrics/severity"
 
+    @property
+    def predictions(self) -> str:
+        return f"{self.root}/predictions/severity"
+
     @property
     def rejects(self) -> str:
         return f"{self.root}/rejects"

@@ -258,6 +258,35 @@ def score_reports(spark: SparkSession, silver_df: DataFrame, gold: DataFrame, mo
     return scored.select("ID", "prediction", vector_to_array("probability").alias("probability"))
 
 
+def write_predictions(spark: SparkSession, lake: Lake, run_id: str) -> DataFrame:
+    """Score complete top-city silver rows with the saved model, stored per run.
+
+    Rows land under ``predictions/severity/run_id=<run_id>`` with the columns
+    of a scored-rows table (run_id, ID, Severity, prediction, probability,
+    scored_at); rescoring a run replaces that run's folder only. Returns the
+    stored predictions of every run, read back.
+    """
+    model = sm.load_model(lake.model)
+    rows = marts.restrict_to_keys(silver.read_partitioned(spark, lake.silver), spark.read.parquet(lake.gold))
+    complete = sm.drop_incomplete(rows, [c for c in MODEL_INPUT_COLUMNS if c != "Severity"])
+    scored = sm.predict(model, complete).select(
+        F.lit(run_id).alias("run_id"),
+        "ID",
+        "Severity",
+        "prediction",
+        vector_to_array("probability").alias("probability"),
+        F.current_timestamp().alias("scored_at"),
+    )
+    (
+        scored.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id")
+        .parquet(lake.predictions)
+    )
+    stored = spark.read.parquet(lake.predictions)
+    return stored.select("run_id", "ID", "Severity", "prediction", "probability", "scored_at")
+
+
 def refresh_lake(spark: SparkSession, export_path: str, lake: Lake, db: str = DATABASE,
                  table: str = TABLE) -> DataFrame:
     """Run the whole flow from the raw export to the metrics document.

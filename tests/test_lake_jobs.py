@@ -143,6 +143,13 @@ def test_command_line_runs_the_flow(spark, small, scratch):
         c["count"] for c in doc["confusion_matrix"] if c["prediction"] in (1.0, 2.0, 3.0, 4.0)
     )
     assert {r["accuracy_pct"] for r in grid} == {f"{round(doc['accuracy'] * 100, 2):.2f}%"}
+    assert main(["score", "--lake", lake, "--run-id", "run-a"]) == 0
+    assert main(["score", "--lake", lake, "--run-id", "run-b"]) == 0
+    stored = jobs.write_predictions(spark, Lake(lake), "run-a")
+    from roadlake.operators import evaluation as ev
+
+    per_run = {r["run_id"]: r["rows"] for r in ev.accuracy_by_run(ev.distinct_scored(stored)).collect()}
+    assert set(per_run) == {"run-a", "run-b"} and per_run["run-a"] == per_run["run-b"] > 0
     places = spark.read.parquet(f"{lake}/marts/geo_metrics")
     assert places.agg(F.sum("count")).first()[0] == 2 * raw_reports(spark, small).count()
 
