@@ -2,7 +2,8 @@
 
 The model input comes from silver and the gold top cities. Jobs that need a
 saved model train one first into a fresh lake under the shared checkpoint
-folder, so every query sees a model fitted on exactly its own input.
+folder, so every query sees a model fitted on exactly its own input; the same
+rows grow the same forest, so separate queries agree with each other.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from roadlake.plans import jobs
 from roadlake.plans.tables import silver_rows, with_silver
 
 
+# Cities kept in the gold ranking, a proven bound on the broadcast key list.
+TOP_SIZE = jobs.GOLD_SIZE
+
+
 def _gold_lake(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[Lake, DataFrame]:
     """A lake holding the gold cities of the raw table, and the silver rows they rank."""
     lake = new_lake(spark, purpose)
@@ -24,9 +29,6 @@ def _gold_lake(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[Lake
     return lake, rows
 
 
-TOP_SIZE = 20
-
-
 def _top(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = silver_rows(spark, tables_dir)
     return rows, marts.top_cities(rows, TOP_SIZE)
