@@ -129,7 +129,8 @@ FROM information_schema.columns WHERE table_name = 'accident_reports'
 """
 _RAW_COLUMNS = ", ".join(f.name for f in RAW_SCHEMA.fields)
 DUPLICATE_REPORTS_SQL = f"""
-SELECT batch, sum(rows) AS rows, sum(rows - contents) AS repeated_rows, count(*) FILTER (contents >= 2) AS shared_ids
+SELECT batch, CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(rows - contents) AS BIGINT) AS repeated_rows,
+       count(*) FILTER (contents >= 2) AS shared_ids
 FROM (SELECT batch, ID, count(*) AS contents, sum(rows) AS rows
       FROM (SELECT {BATCH_OF_ID_SQL} AS batch, {_RAW_COLUMNS}, count(*) AS rows
             FROM accident_reports GROUP BY ALL) lines
