@@ -57,3 +57,30 @@ CASES = [
 def test_query_equals_sql(spark, request, folder, query, sql):
     tables = request.getfixturevalue(folder)
     assert difference(query(spark, tables), duck(tables), sql) == ""
+
+
+# Spark column types and the DuckDB types their SQL statements should give.
+DUCK_TYPES = {
+    "string": "VARCHAR",
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE",
+    "timestamp": "TIMESTAMP",
+    "date": "DATE",
+    "boolean": "BOOLEAN",
+    "array<double>": "DOUBLE[]",
+}
+
+
+@pytest.mark.parametrize("query, sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_schema_equals_sql(spark, small, query, sql):
+    relation = duck(small).sql(sql)
+    expected = list(zip(relation.columns, map(str, relation.types)))
+    fields = query(spark, small).schema.fields
+    assert [f.name for f in fields] == [name for name, _ in expected]
+    for field, (_, duck_type) in zip(fields, expected):
+        spark_type = field.dataType.simpleString()
+        if spark_type.startswith("array<struct"):
+            assert duck_type.startswith("STRUCT") and duck_type.endswith("[]")
+        else:
+            assert DUCK_TYPES[spark_type] == duck_type, field.name
