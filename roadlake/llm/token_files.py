@@ -10,11 +10,14 @@ numpy decode a whole block by table lookup.
 from __future__ import annotations
 
 import re
+import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,15 +43,15 @@ def encode(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     ranks = np.zeros(len(counts), np.uint32)
     ranks[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
     values = ranks[ids]
-    sizes = 1 + sum((values >> shift > 0).astype(np.int64) for shift in (8, 16, 24))
-    ends = np.cumsum(sizes)
-    data = np.zeros(ends[-1] if len(ends) else 0, np.uint8)
-    for i in range(4):
-        has = sizes > i
-        data[(ends - sizes)[has] + i] = values[has] >> (8 * i) & 0xFF
-    quads = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    quads[: len(values)] = sizes - 1
-    control = (quads.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
+    sizes = np.ones(-(-len(values) // 4) * 4, np.uint8)
+    width = 1
+    while len(by_rank) > 1 << 8 * width:
+        sizes[: len(values)] += values >= 1 << 8 * width
+        width += 1
+    octets = values.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width]
+    data = octets[np.arange(width) < sizes[: len(values), None]]
+    first, second, third, fourth = (sizes[i::4] - 1 for i in range(4))
+    control = first | second << 2 | third << 4 | fourth << 6
     return by_rank.tobytes(), control.tobytes(), data.tobytes()
 
 
@@ -62,31 +65,77 @@ def decode(ids_by_rank: bytes, control: bytes, data: bytes, count: int) -> np.nd
     return np.frombuffer(ids_by_rank, "<u4")[values]
 
 
+#: The splitting rule of byte-level BPE files.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LATIN_TEXT = re.compile("[\n\t -~¡-ɏ]*")
+
+
+def _byte_letters() -> list[str]:
+    """What stands for each byte in a byte-level vocabulary: a visible character itself, others one from 256 on."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in seen else next(others)) for byte in range(256)]
+
+
 class TextEncoder:
     """Encodes texts with a byte-level BPE of the ``tokenizers`` library.
 
     Such a tokenizer never joins characters across the start of a space that
     follows something other than white space. Texts are therefore cut there, and
-    each piece is encoded once and kept in a bounded cache. Texts with white
-    space before a space go to the tokenizer whole.
+    what stands between is encoded once and kept in a bounded cache. Latin words
+    go straight to the library's BPE model. Texts with white space before a
+    space, special tokens and other scripts go through the whole tokenizer.
     """
 
-    _dependent = re.compile(r"\s ")
-
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._first = BoundedCache(self._encode)
-        self._later = BoundedCache(lambda piece: self._encode(" " + piece))
+        self._model = self._tokenizer.model
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._letters = _byte_letters()
+        self._pieces = BoundedCache(lambda word: self._encode_piece(word, ""), 100_000)
+        self._words = BoundedCache(self._encode_word, 1_500_000)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if self._dependent.search(text):
-            return self._encode(text)
         first, *later = text.split(" ")
-        return self._first[first] + b"".join(map(self._later.__getitem__, later))
+        if not later:
+            return self._encode(text)
+        last = later.pop()
+        parts = [self._pieces[first], *map(self._words.__getitem__, later)]
+        if first and first[-1].isspace() or None in parts:
+            return self._encode(text)
+        return b"".join(parts) + self._encode_piece(last, " ")
+
+    def _encode_word(self, word: str) -> bytes | None:
+        """Encode what stands between two spaces; None if it ends in white space and so depends on what follows."""
+        return None if not word or word[-1].isspace() else self._encode_piece(word, " ")
+
+    def _encode_piece(self, word: str, space: str) -> bytes:
+        """Encode characters without a space between them, after ``space``."""
+        text = space + word
+        if _LATIN_WORD.fullmatch(word):
+            return _little_endian(t.id for t in self._model.tokenize("".join([self._letters[b] for b in text.encode()])))
+        if not _LATIN_TEXT.fullmatch(word) or any(special in word for special in self._special):
+            return self._encode(text)
+        parts = PIECES.findall(text)
+        if len(parts) < 2:
+            return self._encode(text)
+        return b"".join([self._encode_part(part) for part in parts])
+
+    def _encode_part(self, part: str) -> bytes:
+        known = self._words[part[1:]] if part[0] == " " else self._pieces[part]
+        return self._encode(part) if known is None else known
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _little_endian(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _little_endian(ids: Iterable[int]) -> bytes:
+    values = array("I", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -145,7 +194,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of every document written below ``path``.
 
     ``ids`` holds little-endian unsigned 32-bit integers; ``start`` counts the ids
-    of all documents before this one.
+    of all documents before this one. To know it, every task gets the sizes of
+    all shards, one number for each task that wrote.
     """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     sizes = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
@@ -166,7 +216,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     return (
-        blocks.join(bases, "shard")
+        blocks.join(F.broadcast(bases), "shard")
         .select(F.col("base") + F.col("start"), "n_tokens", "doc_ids", "lengths", "ids_by_rank", "control", "data")
         .mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
     )
