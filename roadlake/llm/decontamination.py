@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from roadlake.llm.staging import staged
 
 SEED_WORDS = 5
-#: Of each test item's seeds, the rarest half is looked for, and so many at least.
-LEAST_SEEDS = 12
+#: A seed in so many places of the corpus or fewer is rare and starts an alignment by itself.
+RARE = 1000
 #: A document is contaminated by an item whose alignment reaches this share of a perfect one.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -133,8 +133,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
 
     A filter of fixed size lets the scan of the documents keep only the
     surroundings of five-word seeds that test items have. How often each seed
-    occurs is counted over all documents, and only the rarer half of an item's
-    seeds starts an alignment, so that set phrases do not align everything.
+    occurs is counted over all documents. A rare seed starts an alignment by
+    itself; a common one, which may be a set phrase, only together with another
+    seed of the item. So a passage is found however often it was copied.
     """
     items = staged(test_items(benchmark), "test-items")
     seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
@@ -143,15 +144,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
 
     hits = regions.select("doc_id", "start", F.explode("seeds").alias("seed"))
     frequency = hits.groupBy("seed").agg(F.count("*").alias("frequency"))
-    of_item = Window.partitionBy("item_id")
-    rare = (
-        seeds.join(frequency, "seed", "left")
-        .withColumn("rank", F.row_number().over(of_item.orderBy(F.coalesce("frequency", F.lit(0)), "seed")))
-        .withColumn("most", F.greatest(F.lit(LEAST_SEEDS), F.count("*").over(of_item) / 2))
-        .where("rank <= most AND frequency IS NOT NULL")
-        .select("seed", "item_id")
+    known = seeds.join(frequency, "seed").withColumn("of_item", F.count("*").over(Window.partitionBy("item_id")))
+    candidates = (
+        hits.join(known, "seed")
+        .groupBy("doc_id", "start", "item_id")
+        .agg(F.count("*").alias("shared"), F.min("frequency").alias("rarest"), F.min("of_item").alias("of_item"))
+        .where((F.col("rarest") <= RARE) | (F.col("shared") >= F.least(F.lit(2), "of_item")))
+        .select("doc_id", "start", "item_id")
     )
-    candidates = hits.join(rare, "seed").select("doc_id", "start", "item_id").distinct()
 
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

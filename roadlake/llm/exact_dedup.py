@@ -79,7 +79,8 @@ def exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFra
         F.min(F.struct(-F.col("n_chars"), F.col("doc_id"))).getField("doc_id").alias("keep_id"),
         F.count("*").alias("group_size"),
     )
-    compared = suspects.join(groups, "digest").select("doc_id", "keep_id", "group_size", "digest")
+    # Read back from storage, the keepers bring no partitioning of their own, so a group of very many copies is split.
+    compared = suspects.join(staged(groups, "keepers"), "digest").select("doc_id", "keep_id", "group_size", "digest")
     return unique.union(compared).select(
         "doc_id",
         "keep_id",

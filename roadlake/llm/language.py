@@ -105,14 +105,8 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, folds
     return LanguageModel(profiles, np.array([row.lang for row in rows]))
 
 
-def identify_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, folds: int = FOLDS) -> DataFrame:
-    """``docs`` with the columns lang_pred and score, predicted from the whole text alone.
-
-    The model learns from the texts and non-null ``lang`` values of ``docs``
-    itself, without the documents of fold 0. ``lang_pred`` is a learned language;
-    texts that are null or hold no letter, or all texts if nothing could be
-    learned, are ``und`` with score 0. Columns of these two names are replaced.
-    """
+def _with_language(docs: DataFrame, sample: int, folds: int) -> DataFrame:
+    """``docs`` with the column ``_found``: language and score of each text."""
     model = fit_language_model(docs, sample, folds)
 
     @F.arrow_udf("struct<lang: string, score: double>")
@@ -123,7 +117,18 @@ def identify_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, folds
             [pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"]
         )
 
-    found = docs.withColumn("_found", predicted(F.col("text").cast("string")))
+    return docs.withColumn("_found", predicted(F.col("text").cast("string")))
+
+
+def identify_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, folds: int = FOLDS) -> DataFrame:
+    """``docs`` with the columns lang_pred and score, predicted from the whole text alone.
+
+    The model learns from the texts and non-null ``lang`` values of ``docs``
+    itself, without the documents of fold 0. ``lang_pred`` is a learned language;
+    texts that are null or hold no letter, or all texts if nothing could be
+    learned, are ``und`` with score 0. Columns of these two names are replaced.
+    """
+    found = _with_language(docs, sample, folds)
     return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
 
 
@@ -132,6 +137,6 @@ def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     Documents without letters, and those whose score is below ``min_score``, go.
     """
-    found = identify_languages(docs)
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = _with_language(docs, SAMPLE_PER_LANGUAGE, FOLDS)
+    kept = found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= min_score))
+    return kept.withColumn("lang", F.col("_found.lang")).select(docs.columns)

@@ -168,6 +168,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Rows that share a doc_id are taken as often as the one that is taken most.
     """
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    copies = copies.select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    taken = docs.alias("docs").join(copies.alias("mix"), F.col("docs.doc_id").eqNullSafe(F.col("mix.id")))
+    return taken.select("docs.*")

@@ -93,8 +93,8 @@ class TextEncoder:
         self._model = self._tokenizer.model
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._letters = _byte_letters()
-        self._pieces = BoundedCache(lambda word: self._encode_piece(word, ""), 100_000)
-        self._words = BoundedCache(self._encode_word, 1_500_000)
+        self._pieces = BoundedCache(lambda word: self._encode_piece(word, ""), 50_000)
+        self._words = BoundedCache(self._encode_word, 350_000)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""

@@ -118,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, default: str
     )
     judged = addresses.where("listed IS NOT NULL").select("tokens", F.col("listed").alias("verdict"))
     open_pages = addresses.where("listed IS NULL")
-    mined = apply_rules(open_pages, staged(mine_rules(judged), "mined-rules"))
+    mined = staged(apply_rules(open_pages, staged(mine_rules(judged), "mined-rules")), "mined-verdicts")
     return addresses.join(mined, (F.col("listed").isNull()) & (addresses.tokens == mined.tokens), "left").select(
         "page_id", "host", "path", "rule", F.coalesce("listed", "verdict", F.lit(default)).alias("verdict"), "because"
     )
