@@ -26,7 +26,7 @@ import argparse
 import logging
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.lake import Lake
 from roadlake.plans import jobs
@@ -41,14 +41,13 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--lake", required=True, help="root URI of the lake")
         if export:
             p.add_argument("--export", required=True, help="headered CSV export of accident reports")
+            p.add_argument("--files", type=int, default=3, help="files per load folder; 0 sizes them adaptively")
         return p
 
     ingest = command("ingest", "land one batch of the export in bronze", export=True)
     ingest.add_argument("--batch", type=int, required=True, choices=(1, 2, 3))
-    ingest.add_argument("--files", type=int, default=3, help="files per load folder; 0 sizes them adaptively")
     land = command("land", "land a whole export under one load date", export=True)
     land.add_argument("--date", required=True, help="load date, yyyy-mm-dd")
-    land.add_argument("--files", type=int, default=3, help="files per load folder; 0 sizes them adaptively")
     command("resume", "land every batch not yet finished", export=True)
     silver = command("silver", "rebuild silver from bronze load dates")
     silver.add_argument("--dates", nargs="*", help="load dates (yyyy-mm-dd); default all finished")
@@ -71,6 +70,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_rows(df: DataFrame) -> None:
+    """Print every row, tab-separated below the column names."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line, run one job on the launch's session, return the exit code."""
     args = _parser().parse_args(argv)
@@ -83,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "land":
         jobs.land_export(spark, jobs.read_export(spark, args.export), lake, args.date, files=args.files or None)
     elif args.command == "resume":
-        jobs.resume_ingest(spark, jobs.read_export(spark, args.export), lake)
+        jobs.resume_ingest(spark, jobs.read_export(spark, args.export), lake, args.files or None)
     elif args.command == "silver":
         jobs.build_silver(spark, lake, args.dates or None)
     elif args.command == "publish":
@@ -95,15 +101,15 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "train":
         jobs.train_severity(spark, lake)
     elif args.command == "evaluate":
-        jobs.evaluate_severity(spark, lake).show(100, truncate=False)
+        _print_rows(jobs.evaluate_severity(spark, lake))
     elif args.command == "report":
-        jobs.metrics_report(spark, lake).show(truncate=False)
+        _print_rows(jobs.metrics_report(spark, lake))
     elif args.command == "dashboard":
-        jobs.dashboard(spark, lake).orderBy("Severity").show(100, truncate=False)
+        _print_rows(jobs.dashboard(spark, lake).orderBy("Severity"))
     elif args.command == "score":
         jobs.write_predictions(spark, lake, args.run_id)
     elif args.command == "refresh":
-        jobs.refresh_lake(spark, args.export, lake)
+        jobs.refresh_lake(spark, args.export, lake, files=args.files or None)
     return 0
 
 

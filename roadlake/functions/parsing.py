@@ -15,15 +15,12 @@ from roadlake.functions.columns import as_column
 # A decimal number with an optional exponent, white space around it allowed.
 DECIMAL_TEXT = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 
-# A date, optionally followed by a space or 'T' and a time with an optional fraction.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)?$"
-
-# White space ignored around timestamp text: space, tab, line feed, carriage
-# return, form feed and vertical tab.
-WHITE_SPACE = " \t\n\r\f\u000b"
-
-INT_MIN = -2147483648
-INT_MAX = 2147483647
+# A date, optionally followed by a space or 'T' and a time with an optional
+# fraction, with white space around it: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+TIMESTAMP_TEXT = (
+    r"^[ \t\n\r\f\x0B]*(\d{4}-\d{2}-\d{2}(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)?)[ \t\n\r\f\x0B]*\z"
+)
 
 
 def parse_double(col: Column | str) -> Column:
@@ -33,8 +30,7 @@ def parse_double(col: Column | str) -> Column:
     ``' -84.5 '`` gives -84.5 and ``'999'`` gives 999.0, while ``'n/a'``,
     empty text, words, ``NaN`` and infinities give null.
     """
-    number = F.regexp_extract(as_column(col), DECIMAL_TEXT, 1)
-    return F.when(number != "", number.try_cast("double"))
+    return F.regexp_extract(as_column(col), DECIMAL_TEXT, 1).try_cast("double")
 
 
 def parse_severity(col: Column | str) -> Column:
@@ -44,9 +40,7 @@ def parse_severity(col: Column | str) -> Column:
     range, ``NaN``, words and empty text give null; classes outside 1 to 4 are
     kept as they are.
     """
-    value = parse_double(col)
-    in_range = (value > F.lit(INT_MIN - 1.0)) & (value < F.lit(INT_MAX + 1.0))
-    return F.when(in_range, value.cast("int"))
+    return parse_double(col).try_cast("int")
 
 
 def parse_timestamp(col: Column | str) -> Column:
@@ -58,23 +52,10 @@ def parse_timestamp(col: Column | str) -> Column:
     Impossible dates, other layouts, words and empty text give null. The
     result does not depend on the session time zone.
     """
-    text = F.trim(as_column(col), F.lit(WHITE_SPACE))
-    well_formed = text.rlike(TIMESTAMP_TEXT)
-    has_time = F.length(text) > 10
-    fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
-    seconds = F.when(
-        has_time, F.concat(F.substring(text, 18, 2), F.lit("."), fraction)
-    ).otherwise(F.lit("0"))
-    stamp = F.try_make_timestamp(
-        F.substring(text, 1, 4).try_cast("int"),
-        F.substring(text, 6, 2).try_cast("int"),
-        F.substring(text, 9, 2).try_cast("int"),
-        F.when(has_time, F.substring(text, 12, 2).try_cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, F.substring(text, 15, 2).try_cast("int")).otherwise(F.lit(0)),
-        seconds.try_cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
-    return F.when(well_formed, stamp)
+    text = F.regexp_extract(as_column(col), TIMESTAMP_TEXT, 1)
+    # A text of neither form is empty here, and its zone alone is no timestamp.
+    zone = F.when(F.length(text) == 10, F.lit(" 00:00:00Z")).otherwise(F.lit("Z"))
+    return F.concat(text, zone).try_cast("timestamp")
 
 
 def normalize_text(col: Column | str) -> Column:

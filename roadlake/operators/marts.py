@@ -114,23 +114,12 @@ def namesake_cities(silver: DataFrame) -> DataFrame:
     )
 
 
-# Largest key list broadcast to every task in a semi join; beyond it the join
-# shuffles both sides by key (adaptive execution may still pick a broadcast).
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
-def restrict_to_keys(df: DataFrame, keys: DataFrame, on: str = "City", max_keys: int | None = None,
-                     broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def restrict_to_keys(df: DataFrame, keys: DataFrame, on: str = "City", few: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``on`` value is among ``keys``; null never matches.
 
     A left semi join returns each row at most once however the key list is
-    built. The key list is broadcast only when its size is known to be small:
-    ``max_keys`` states a proven bound (a top-k list has at most k rows);
-    without it the keys are counted first. A larger list is joined by
-    shuffling both sides on the key.
+    built. ``few`` states a proven small bound, such as a top-k list, and
+    broadcasts the keys; otherwise adaptive execution picks the join by size.
     """
     right = keys.select(on).where(F.col(on).isNotNull())
-    size = max_keys if max_keys is not None else right.count()
-    if size <= broadcast_limit:
-        right = F.broadcast(right)
-    return df.join(right, on=on, how="left_semi").select(*df.columns)
+    return df.join(F.broadcast(right) if few else right, on=on, how="left_semi").select(*df.columns)

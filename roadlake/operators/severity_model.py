@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.buckets import holdout_side
@@ -47,13 +47,12 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str] = MODEL_INPUT_COLUMNS) ->
     return df.dropna(how="any", subset=list(cols))
 
 
-def training_frame(silver: DataFrame, top: DataFrame, top_size: int | None = None) -> DataFrame:
+def training_frame(silver: DataFrame, top: DataFrame) -> DataFrame:
     """Complete silver rows in the top cities: ID, seven features' inputs and the label.
 
-    ``top`` is the gold ranking; ``top_size`` is its proven bound (k) when
-    known, otherwise its rows are counted before it is broadcast.
+    ``top`` is the gold ranking, which has as many rows as the cities it ranks.
     """
-    rows = restrict_to_keys(silver, top, on="City", max_keys=top_size)
+    rows = restrict_to_keys(silver, top, on="City", few=True)
     return drop_incomplete(rows.select("ID", *MODEL_INPUT_COLUMNS))
 
 
@@ -140,6 +139,9 @@ def labeled_for_training(train: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
+# Training rows in one partition, which fixes the layout whatever the cluster's size.
+ROWS_PER_PARTITION = 20_000
+
 # Copies of one row handed to a task at a time when laying rows out.
 COPIES_PER_CHUNK = 10_000
 
@@ -173,18 +175,19 @@ def fit_pipeline(train: DataFrame, num_trees: int = NUM_TREES, max_bins: int = M
                  seed: int = SEED, partitions: int | None = None) -> PipelineModel:
     """Fit indexers, assembler and forest on training rows only.
 
-    The rows are laid out by ``stable_layout`` over ``partitions`` (default:
-    one per core), so the same training rows and partition count give the same
-    forest on every run. They are persisted (memory, spilling to disk) while
+    Categories are counted over all training rows; the forest learns from those
+    whose class lies in 0 to 4. The rows are laid out by ``stable_layout`` over
+    ``partitions`` (default: by ROWS_PER_PARTITION), so the same training rows
+    give the same forest on every run and every cluster. They are persisted (memory, spilling to disk) while
     the indexers and the tree levels pass over them, then released; a lost
     executor recomputes its part from the scan.
     """
-    slots = partitions or train.sparkSession.sparkContext.defaultParallelism
-    learnable = train.where((F.col(LABEL) >= 0) & (F.col(LABEL) < NUM_CLASSES))
-    rows = labeled_for_training(stable_layout(learnable, slots)).persist(StorageLevel.MEMORY_AND_DISK)
+    slots = partitions or 1 + train.count() // ROWS_PER_PARTITION
+    rows = stable_layout(train, slots).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pipeline = Pipeline(stages=[indexer(), assembler(), forest(num_trees, max_bins, seed=seed)])
-        return pipeline.fit(rows)
+        features = Pipeline(stages=[indexer(), assembler()]).fit(rows)
+        trees = forest(num_trees, max_bins, seed=seed).fit(features.transform(labeled_for_training(rows)))
+        return PipelineModel(stages=[*features.stages, trees])
     finally:
         rows.unpersist()
 
@@ -205,9 +208,10 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    """Restore a stored pipeline for scoring."""
-    return PipelineModel.load(path)
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """Restore a stored pipeline for scoring, in ``spark`` or else the active session."""
+    reader = PipelineModel.read()
+    return (reader.session(spark) if spark else reader).load(path)
 
 
 def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:

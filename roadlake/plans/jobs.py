@@ -100,7 +100,8 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, lake: Lake, batch: int,
     return _land(spark, sanitize_columns(raw), lake, load_date_of(batch), files, batch)
 
 
-def resume_ingest(spark: SparkSession, raw: DataFrame, lake: Lake) -> list[LoadReport]:
+def resume_ingest(spark: SparkSession, raw: DataFrame, lake: Lake,
+                  files: int | None = bronze.FILES_PER_LOAD) -> list[LoadReport]:
     """Land every batch whose folder is not finished; finished folders stay as they are."""
     done = set(bronze.finished_dates(spark, lake))
     reports = []
@@ -108,7 +109,7 @@ def resume_ingest(spark: SparkSession, raw: DataFrame, lake: Lake) -> list[LoadR
         if load_date in done:
             log.info("bronze %s already finished", load_date)
             continue
-        reports.append(ingest_batch(spark, raw, lake, batch))
+        reports.append(ingest_batch(spark, raw, lake, batch, files))
     return reports
 
 
@@ -218,7 +219,7 @@ def train_severity(spark: SparkSession, lake: Lake, silver_df: DataFrame | None
 def holdout_predictions(spark: SparkSession, lake: Lake, model: PipelineModel | None = None,
                         silver_df: DataFrame | None = None) -> DataFrame:
     """The saved model's predictions for the holdout side of the training frame."""
-    model = model or sm.load_model(lake.model)
+    model = model or sm.load_model(lake.model, spark)
     test = sm.side(lake_training_frame(spark, lake, silver_df), "test")
     return sm.predict(model, test).select("ID", "Severity", "prediction")
 
@@ -252,7 +253,7 @@ def dashboard(spark: SparkSession, lake: Lake, multiline: bool = False) -> DataF
 
 def score_reports(spark: SparkSession, silver_df: DataFrame, gold: DataFrame, model: PipelineModel) -> DataFrame:
     """Score complete top-city silver rows: ID, prediction and class probabilities."""
-    rows = marts.restrict_to_keys(silver_df, gold, on="City")
+    rows = marts.restrict_to_keys(silver_df, gold, on="City", few=True)
     complete = sm.drop_incomplete(rows, [c for c in MODEL_INPUT_COLUMNS if c != "Severity"])
     scored = sm.predict(model, complete)
     return scored.select("ID", "prediction", vector_to_array("probability").alias("probability"))
@@ -266,8 +267,8 @@ def write_predictions(spark: SparkSession, lake: Lake, run_id: str) -> DataFrame
     scored_at); rescoring a run replaces that run's folder only. Returns the
     stored predictions of every run, read back.
     """
-    model = sm.load_model(lake.model)
-    rows = marts.restrict_to_keys(silver.read_partitioned(spark, lake.silver), spark.read.parquet(lake.gold))
+    model = sm.load_model(lake.model, spark)
+    rows = marts.restrict_to_keys(silver.read_partitioned(spark, lake.silver), spark.read.parquet(lake.gold), few=True)
     complete = sm.drop_incomplete(rows, [c for c in MODEL_INPUT_COLUMNS if c != "Severity"])
     scored = sm.predict(model, complete).select(
         F.lit(run_id).alias("run_id"),
@@ -288,7 +289,7 @@ def write_predictions(spark: SparkSession, lake: Lake, run_id: str) -> DataFrame
 
 
 def refresh_lake(spark: SparkSession, export_path: str, lake: Lake, db: str = DATABASE,
-                 table: str = TABLE) -> DataFrame:
+                 table: str = TABLE, files: int | None = bronze.FILES_PER_LOAD) -> DataFrame:
     """Run the whole flow from the raw export to the metrics document.
 
     Lands three batches, builds silver over all load dates, publishes it,
@@ -297,7 +298,7 @@ def refresh_lake(spark: SparkSession, export_path: str, lake: Lake, db: str = DA
     """
     raw = read_export(spark, export_path)
     for batch in range(1, len(LOAD_DATES) + 1):
-        ingest_batch(spark, raw, lake, batch)
+        ingest_batch(spark, raw, lake, batch, files)
     build_silver(spark, lake, LOAD_DATES)
     publish_silver(spark, lake, db, table, location=f"{lake.warehouse}/{db}.db")
     top_cities(spark, lake)

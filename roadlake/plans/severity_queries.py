@@ -37,7 +37,7 @@ def _top(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 def restrict_to_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows whose city is one of the top cities."""
     rows, top = _top(spark, tables_dir)
-    return marts.restrict_to_keys(rows, top, on="City", max_keys=TOP_SIZE)
+    return marts.restrict_to_keys(rows, top, on="City", few=True)
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete top-city silver rows: ID, feature inputs and label."""
     rows, top = _top(spark, tables_dir)
-    return sm.training_frame(rows, top, TOP_SIZE)
+    return sm.training_frame(rows, top)
 
 
 def severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, _ = _gold_lake(spark, tables_dir, "model-roundtrip")
     jobs.train_severity(spark, lake, silver_rows(spark, tables_dir))
     fresh = spark.newSession()
-    return jobs.holdout_predictions(fresh, lake, sm.load_model(lake.model), silver_rows(fresh, tables_dir))
+    return jobs.holdout_predictions(fresh, lake, sm.load_model(lake.model, fresh), silver_rows(fresh, tables_dir))
 
 
 # DuckDB SQL stating the model-input queries over the raw table, for tests.

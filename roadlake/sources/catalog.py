@@ -17,10 +17,15 @@ def _checked(name: str) -> str:
 
 def prepare_database(spark: SparkSession, db: str, location: str | None = None,
                      drop_table: str | None = None) -> None:
-    """Create the database when absent; drop ``drop_table`` in it only if asked."""
+    """Create the database when absent; drop ``drop_table`` in it only if asked.
+
+    With a ``location``, tables saved from now on lie there, also in a database
+    that was created elsewhere.
+    """
     db = _checked(db)
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}" + (f" LOCATION '{location}'" if location else ""))
+    if location:
+        spark.sql(f"ALTER DATABASE {db} SET LOCATION '{location}'")
     if drop_table:
         spark.sql(f"DROP TABLE IF EXISTS {db}.{_checked(drop_table)}")
 
@@ -31,9 +36,15 @@ def register_view(df: DataFrame, name: str) -> None:
 
 
 def save_table(df: DataFrame, db: str, table: str) -> str:
-    """Replace a managed, unpartitioned Parquet table; returns its qualified name."""
+    """Replace a managed, unpartitioned Parquet table; returns its qualified name.
+
+    The rows go to a table of another name first, which takes the old one's place
+    when it is complete, so a failed write leaves the old table as it was.
+    """
     qualified = f"{_checked(db)}.{_checked(table)}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+    df.write.mode("overwrite").format("parquet").saveAsTable(f"{qualified}_incoming")
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {qualified}")
+    df.sparkSession.sql(f"ALTER TABLE {qualified}_incoming RENAME TO {qualified}")
     return qualified
 
 

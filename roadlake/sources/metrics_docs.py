@@ -15,22 +15,30 @@ from pyspark.sql import types as T
 from roadlake.functions.formatting import finite_or_null
 from roadlake.schemas import CELL_SCHEMA, METRICS_SCHEMA
 
-CORRUPT = "_unreadable"
-_BODY_SCHEMA = T.StructType(list(METRICS_SCHEMA.fields) + [T.StructField(CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowNonNumericNumbers": "true",
-}
+# Every value is read as text, so one that is no number makes that value null, not the document unreadable.
+_BODY_TYPE = (
+    "array<struct<accuracy: string, confusion_matrix: array<struct<Severity: string, prediction: string, count: string>>>>"
+)
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``doc`` (the parsed document, null when unreadable) and ``readable``."""
-    parsed = F.from_json(F.col(body), _BODY_SCHEMA, _PARSE_OPTIONS)
-    readable = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return docs.withColumn("readable", F.coalesce(readable, F.lit(False))).withColumn(
-        "doc", F.when(F.col("readable"), parsed)
+    """Add ``doc`` (the parsed document, null when unreadable) and ``readable``.
+
+    A body is readable when it is one JSON object and nothing else: within
+    brackets it then is a list of exactly one object.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), _BODY_TYPE, _PARSE_OPTIONS)
+    parsed = listed[0]
+    cells = F.transform(
+        parsed["confusion_matrix"],
+        lambda cell: F.struct(
+            *[cell[f.name].try_cast("double").try_cast(f.dataType).alias(f.name) for f in CELL_SCHEMA.fields]
+        ),
     )
+    doc = F.struct(parsed["accuracy"].try_cast("double").alias("accuracy"), cells.alias("confusion_matrix"))
+    readable = F.coalesce((F.size(listed) == 1) & parsed.isNotNull(), F.lit(False))
+    return docs.withColumn("readable", readable).withColumn("doc", F.when(F.col("readable"), doc))
 
 
 def unreadable_documents(docs: DataFrame, body: str = "body", key: str = "doc_id") -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.schemas import DATE_PARTS
+from roadlake.schemas import DATE_PARTS, SILVER_SCHEMA
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = DATE_PARTS) -> int:
@@ -39,9 +39,10 @@ def read_partitioned(spark: SparkSession, base: str, glob: str | None = None) ->
     ``glob`` is relative to ``base``, for example ``'year=2021/*/*'``; the
     partition columns are recovered from the folder names as ints.
     """
+    reader = spark.read.schema(SILVER_SCHEMA)
     if glob is None:
-        return spark.read.parquet(base)
-    return spark.read.option("basePath", base).parquet(f"{base}/{glob}")
+        return reader.parquet(base)
+    return reader.option("basePath", base).parquet(f"{base}/{glob}")
 
 
 def folder_summary(tree: DataFrame, by: Sequence[str] = DATE_PARTS) -> DataFrame:

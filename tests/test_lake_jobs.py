@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from roadlake.lake import LOAD_DATES, Lake
+from roadlake.lake import LOAD_DATES, Lake, new_lake
 from roadlake.plans import jobs
 from roadlake.plans.tables import raw_reports
-from roadlake.sources import bronze, silver
+from roadlake.schemas import SILVER_SCHEMA
+from roadlake.sources import bronze, catalog, silver
 from roadlake.sources.files import read_csv, write_csv
 
 
@@ -183,3 +184,24 @@ def test_failures_propagate(spark, scratch):
     clashing = spark.createDataFrame([("A-1", 1, 2)], "ID string, `Wind Speed` int, wind_speed int")
     with pytest.raises(ColumnNameCollision):
         jobs.ingest_batch(spark, clashing, Lake(f"{scratch}/clash"), 1)
+
+
+def test_failed_publish_keeps_the_old_table(spark):
+    catalog.prepare_database(spark, "kept_db")
+    name = catalog.save_table(spark.range(3), "kept_db", "kept")
+    broken = spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        catalog.save_table(broken, "kept_db", "kept")
+    assert spark.table(name).count() == 3
+    assert spark.table(catalog.save_table(spark.range(7), "kept_db", "kept")).count() == 7
+
+
+def test_undated_silver_reads_back_with_int_date_parts(spark):
+    lake = new_lake(spark, "undated")
+    rows = spark.createDataFrame([("A-1",)], "ID string").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "ID" else F.col("ID") for f in SILVER_SCHEMA.fields]
+    )
+    silver.write_partitioned(rows, lake.silver)
+    found = silver.read_partitioned(spark, lake.silver)
+    assert found.schema == SILVER_SCHEMA
+    assert found.select("ID", "year", "month", "day").collect() == [("A-1", None, None, None)]

@@ -141,11 +141,10 @@ def test_duplicate_reports_against_brute_force(spark):
     assert got == expected
 
 
-def test_large_key_lists_are_not_broadcast(spark):
+def test_only_key_lists_known_to_be_small_are_broadcast(spark):
     rows = spark.range(100).selectExpr("CAST(id % 10 AS STRING) AS City", "id")
     keys = spark.range(5).selectExpr("CAST(id AS STRING) AS City")
-    small = marts.restrict_to_keys(rows, keys)
-    large = marts.restrict_to_keys(rows, keys, broadcast_limit=2)
-    assert small.count() == large.count() == 50
-    assert "ResolvedHint (strategy=broadcast)" in small._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString()
+    few, any_size = marts.restrict_to_keys(rows, keys, few=True), marts.restrict_to_keys(rows, keys)
+    hints = [df._jdf.queryExecution().analyzed().toString().count("strategy=broadcast") for df in (few, any_size)]
+    assert hints == [1, 0]
+    assert few.count() == any_size.count() == 50

@@ -8,6 +8,7 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from roadlake.functions.parsing import parse_double, parse_severity, parse_timestamp
 
@@ -58,6 +59,16 @@ stamps = st.one_of(
     st.text(alphabet="0123456789-: T./", max_size=22),
 )
 
+def py_micros(text):
+    """Microseconds since 1970; year 0, which datetime lacks, is read one calendar cycle of 400 years later."""
+    in_year_0 = text.strip().startswith("0000-")
+    stamp = py_timestamp(text.replace("0000-", "0400-", 1) if in_year_0 else text)
+    if stamp is None:
+        return None
+    since = (stamp - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return since - 146_097 * 86_400_000_000 * in_year_0
+
+
 SETTINGS = settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
@@ -76,4 +87,5 @@ def test_numbers(spark, values):
 @SETTINGS
 @given(st.lists(stamps, min_size=1, max_size=40))
 def test_timestamps(spark, values):
-    assert _spark_values(spark, parse_timestamp, values) == [py_timestamp(v) for v in values]
+    found = _spark_values(spark, lambda col: F.unix_micros(parse_timestamp(col)), values)
+    assert found == [py_micros(v) for v in values]
