@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadlake.llm.caching import BoundedCache
+from roadlake.llm.staging import small_batches
 
 #: A block ends with the document that brings it to this many tokens.
 BLOCK_TOKENS = 1 << 20
@@ -94,7 +95,7 @@ class TextEncoder:
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._letters = _byte_letters()
         self._pieces = BoundedCache(lambda word: self._encode_piece(word, ""), 50_000)
-        self._words = BoundedCache(self._encode_word, 350_000)
+        self._words = BoundedCache(self._encode_word, 200_000)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -183,7 +184,8 @@ def write_tokens(
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path)
+    with small_batches(docs.sparkSession):
+        ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path)
 
 
 _NAMES = ["shard", "start", "n_tokens", "doc_ids", "lengths", "ids_by_rank", "control", "data"]
