@@ -116,7 +116,8 @@ class TextEncoder:
         """Encode characters without a space between them, after ``space``."""
         text = space + word
         if _LATIN_WORD.fullmatch(word):
-            return _little_endian(t.id for t in self._model.tokenize("".join([self._letters[b] for b in text.encode()])))
+            letters = "".join([self._letters[byte] for byte in text.encode()])
+            return _little_endian(token.id for token in self._model.tokenize(letters))
         if not _LATIN_TEXT.fullmatch(word) or any(special in word for special in self._special):
             return self._encode(text)
         parts = PIECES.findall(text)
