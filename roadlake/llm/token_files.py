@@ -13,7 +13,6 @@ import re
 import sys
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -140,12 +139,6 @@ def _little_endian(ids: Iterable[int]) -> bytes:
     return values.tobytes()
 
 
-@lru_cache(maxsize=1)
-def text_encoder(path: str) -> TextEncoder:
-    """The worker's encoder, kept with its caches from task to task."""
-    return TextEncoder(path)
-
-
 def write_tokens(
     docs: DataFrame, tokenizer_file: str, path: str, end_id: int, block_tokens: int = BLOCK_TOKENS
 ) -> None:
@@ -163,7 +156,8 @@ def write_tokens(
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = text_encoder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
+        # An encoder of the task's own: Python workers live on, and its caches would take memory from later stages.
+        encoder, shard, start = TextEncoder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
         doc_ids, parts, size = [], [], 0
 
         def block() -> pa.RecordBatch:
