@@ -10,18 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlake.lake import new_workspace
 
 
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows and bytes that Python workers get at a time while whole texts or blocks pass through them.
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 500,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+}
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
-    """Hand Python workers fewer rows at a time while whole texts pass through them, which bounds their memory."""
-    before = spark.conf.get(_BATCH_ROWS)
-    spark.conf.set(_BATCH_ROWS, rows)
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python workers less at a time, which bounds their memory and that of the buffers to them."""
+    before = {name: spark.conf.get(name) for name in BATCH_LIMITS}
+    for name, limit in BATCH_LIMITS.items():
+        spark.conf.set(name, limit)
     try:
         yield
     finally:
-        spark.conf.set(_BATCH_ROWS, before)
+        for name, limit in before.items():
+            spark.conf.set(name, limit)
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:

@@ -26,7 +26,7 @@ from roadlake.llm.caching import BoundedCache
 from roadlake.llm.staging import small_batches
 
 #: A block ends with the document that brings it to this many tokens.
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 18
 BLOCK_SCHEMA = """shard int, start long, n_tokens long, doc_ids array<long>, lengths array<long>,
     ids_by_rank binary, control binary, data binary"""
 
@@ -93,8 +93,8 @@ class TextEncoder:
         self._model = self._tokenizer.model
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._letters = _byte_letters()
-        self._pieces = BoundedCache(lambda word: self._encode_piece(word, ""), 50_000)
-        self._words = BoundedCache(self._encode_word, 200_000)
+        self._pieces = BoundedCache(lambda word: self._encode_piece(word, ""), 25_000)
+        self._words = BoundedCache(self._encode_word, 100_000)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
