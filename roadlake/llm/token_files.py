@@ -180,7 +180,7 @@ def write_tokens(
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     with small_batches(docs.sparkSession):
-        ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path)
+        ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path, compression="zstd")
 
 
 _NAMES = ["shard", "start", "n_tokens", "doc_ids", "lengths", "ids_by_rank", "control", "data"]
