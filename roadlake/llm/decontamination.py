@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.staging import staged
 
 SEED_WORDS = 5
-#: A seed in so many places of the corpus or fewer is rare and starts an alignment by itself.
-RARE = 1000
 #: A document is contaminated by an item whose alignment reaches this share of a perfect one.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -92,7 +91,10 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
 
 
 def _regions(docs: DataFrame, seed_filter: np.ndarray, reach: int) -> DataFrame:
-    """The surroundings of all seeds in the documents: ``reach`` words before and after."""
+    """The surroundings of all seeds in the documents: ``reach`` words before and after.
+
+    Equal surroundings have the same ``passage``, a 128-bit digest of their words.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,17 +110,18 @@ def _regions(docs: DataFrame, seed_filter: np.ndarray, reach: int) -> DataFrame:
                     for run in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
                         start = max(0, int(run[0]) - reach)
                         around = words[start : run[-1] + SEED_WORDS + reach].view(np.int32)
-                        rows.append((doc_id.as_py(), start, around, np.unique(seeds[run])))
-            columns = list(zip(*rows)) or [()] * 4
+                        passage = blake2b(around.tobytes(), digest_size=16).digest()
+                        rows.append((doc_id.as_py(), start, passage, around, np.unique(seeds[run])))
+            columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _REGION_TYPES)], _REGION_NAMES)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        found, "doc_id long, start long, around array<int>, seeds array<long>"
+        found, "doc_id long, start long, passage binary, around array<int>, seeds array<long>"
     )
 
 
-_REGION_NAMES = ["doc_id", "start", "around", "seeds"]
-_REGION_TYPES = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+_REGION_NAMES = ["doc_id", "start", "passage", "around", "seeds"]
+_REGION_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -132,40 +135,43 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
     or item, whose best alignment is given. Other columns are not read.
 
     A filter of fixed size lets the scan of the documents keep only the
-    surroundings of five-word seeds that test items have. How often each seed
-    occurs is counted over all documents. A rare seed starts an alignment by
-    itself; a common one, which may be a set phrase, only together with another
-    seed of the item. So a passage is found however often it was copied.
+    surroundings of five-word seeds that test items have. Surroundings are aligned
+    with every item they share a seed with, equal ones only once for all documents
+    that hold them. So a passage that keeps five words in a row is found however
+    common these words are.
     """
     items = staged(test_items(benchmark), "test-items")
     seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
     regions = staged(_regions(docs, _seed_filter(seeds), longest), "regions")
 
-    hits = regions.select("doc_id", "start", F.explode("seeds").alias("seed"))
-    frequency = hits.groupBy("seed").agg(F.count("*").alias("frequency"))
-    known = seeds.join(frequency, "seed").withColumn("of_item", F.count("*").over(Window.partitionBy("item_id")))
-    candidates = (
-        hits.join(known, "seed")
-        .groupBy("doc_id", "start", "item_id")
-        .agg(F.count("*").alias("shared"), F.min("frequency").alias("rarest"), F.min("of_item").alias("of_item"))
-        .where((F.col("rarest") <= RARE) | (F.col("shared") >= F.least(F.lit(2), "of_item")))
-        .select("doc_id", "start", "item_id")
-    )
+    hits = regions.select("passage", F.explode("seeds").alias("seed"))
+    candidates = hits.join(seeds, "seed").select("passage", "item_id").distinct()
+    passages = regions.groupBy("passage").agg(F.any_value("around").alias("around"))
 
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, start, item_id, around, words in zip(*batch.columns):
-                score, first, end = align_span(np.array(words.as_py()), np.array(around.as_py()))
-                if score >= min_score:
-                    rows.append((doc_id.as_py(), item_id.as_py(), score, start.as_py() + first, start.as_py() + end))
+            for passage, item_id, around, words in zip(*batch.columns):
+                item, near = np.array(words.as_py()), np.array(around.as_py())
+                # The share of the item's words that occur at all bounds the score from above.
+                if np.isin(item, near).mean() >= min_score:
+                    score, first, end = align_span(item, near)
+                    if score >= min_score:
+                        rows.append((passage.as_py(), item_id.as_py(), score, first, end))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _FOUND_TYPES)], _FOUND_NAMES)
 
-    pairs = candidates.join(regions.drop("seeds"), ["doc_id", "start"]).join(items.drop("seeds"), "item_id")
-    found = pairs.select("doc_id", "start", "item_id", "around", "words").mapInArrow(
-        aligned, "doc_id long, item_id long, score double, first_word long, end_word long"
+    pairs = candidates.join(passages, "passage").join(items.drop("seeds"), "item_id")
+    scored = pairs.select("passage", "item_id", "around", "words").mapInArrow(
+        aligned, "passage binary, item_id long, score double, first long, end long"
+    )
+    found = regions.select("doc_id", "start", "passage").join(scored, "passage").select(
+        "doc_id",
+        "item_id",
+        "score",
+        (F.col("start") + F.col("first")).alias("first_word"),
+        (F.col("start") + F.col("end")).alias("end_word"),
     )
     best = F.max_by(F.struct("first_word", "end_word"), F.struct("score", -F.col("first_word")))
     return (
@@ -175,8 +181,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
     )
 
 
-_FOUND_NAMES = ["doc_id", "item_id", "score", "first_word", "end_word"]
-_FOUND_TYPES = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
+_FOUND_NAMES = ["passage", "item_id", "score", "first", "end"]
+_FOUND_TYPES = [pa.binary(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -92,3 +92,14 @@ def test_contamination(spark, odd_rows, odd_docs, no_docs):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 2
     assert find_contamination(no_docs, benchmark).count() == 0
     assert find_contamination(odd_docs, benchmark.limit(0)).count() == 0
+
+
+def test_edited_passage_in_many_documents(spark):
+    item = words(60, 15)
+    edited = item.split()
+    edited[4] = edited[9] = "changed"
+    rows = [(i, f"{' '.join(edited)} {words(i, 3) if i % 2 else 'end'}", "en", "s") for i in range(1001)]
+    docs = frame(spark, [*rows, (5000, item, "en", "s")])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.score for r in find_contamination(docs, benchmark).collect()}
+    assert found == {i: 0.8 for i in range(1001)} | {5000: 1.0}
