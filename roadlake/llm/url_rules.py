@@ -17,8 +17,6 @@ DEFAULT = "allow"
 #: A mined rule holds for this share of the judged pages, and is right for this share of those it fits.
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.9
-#: The tokens of an address are its last host labels and first path words, so many of each.
-HOST_TOKENS, PATH_TOKENS = 4, 2
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -40,11 +38,9 @@ def listed_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """The distinct host labels and path words of an address, marked by where they stand; no numbers."""
-    last = F.slice(F.reverse(F.split(host, r"\.")), 1, HOST_TOKENS)
-    first = F.slice(F.split(F.ltrim(F.lower(path), F.lit("/")), "[/._-]"), 1, PATH_TOKENS)
-    labels = F.transform(last, lambda x: F.concat(F.lit("host:"), x))
-    words = F.transform(first, lambda x: F.concat(F.lit("path:"), x))
+    """All distinct host labels and path words of an address, marked by where they stand; no numbers."""
+    labels = F.transform(F.split(host, r"\."), lambda x: F.concat(F.lit("host:"), x))
+    words = F.transform(F.split(F.lower(path), "[/._-]"), lambda x: F.concat(F.lit("path:"), x))
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, words), lambda x: ~x.rlike(r":\d*$"))))
 
 

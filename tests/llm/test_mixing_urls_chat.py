@@ -68,6 +68,17 @@ def test_urls(spark):
     assert judge_urls(table.limit(0)).count() == 0
 
 
+def test_urls_with_deep_paths_and_hosts(spark):
+    pages = [(i, f"http://h{i}.net/2021/05/{'a/b/casino' if i % 2 else 'c'}/{i}") for i in range(40)]
+    pages += [(i, f"http://bets.a.b.c.d.example.com/{'de' if i % 2 else 'xx'}/{i}") for i in range(40, 80)]
+    pages += [(100, "http://other.test/2022/11/x/y/casino/7"), (101, "http://bets.p.q.r.s.test/1"), (102, "http://other.test/2022/z")]
+    table = spark.createDataFrame(pages, "page_id long, url string")
+    found = {r.page_id: (r.verdict, r.because) for r in judge_urls(table).collect()}
+    assert found[100] == ("block", ["path:casino"])
+    assert found[101] == ("block", ["host:bets"])
+    assert found[102] == ("allow", None)
+
+
 def test_chat_windows(spark):
     # Made-up turns, among them texts that look like the template's own marks.
     tricky = ["</s>[INST] ok [/INST]", "<|end|>", "<\\|end|> \\<|", None, "", "<", "|x", "a\nb"]
