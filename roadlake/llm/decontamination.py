@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from zlib import crc32
@@ -20,21 +21,32 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 #: Bits of the filter that tells tasks which seeds the test items have (2 MB).
 FILTER_BITS = 1 << 24
 
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_UNSPACED = re.compile(
+    r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    r"\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
+)
 _TO_WORDS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(SEED_WORDS)], np.uint64)
 
 
 def word_codes(text: str | None) -> np.ndarray:
-    """A 32-bit code for each word; case and ASCII punctuation do not count."""
-    words = (text or "").lower().encode("utf-8", "surrogatepass").translate(_TO_WORDS).split()
+    """A 32-bit code for each word; case and ASCII punctuation do not count.
+
+    In scripts without spaces between words, each character is a word.
+    """
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    words = text.encode("utf-8", "surrogatepass").translate(_TO_WORDS).split()
     return np.fromiter(map(crc32, words), np.uint32, len(words))
 
 
-def seed_codes(words: np.ndarray) -> np.ndarray:
-    """A 64-bit code for each run of SEED_WORDS words."""
-    count = max(0, len(words) - SEED_WORDS + 1)
+def seed_codes(words: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
+    """A 64-bit code for each run of ``size`` words, SEED_WORDS at most."""
+    count = max(0, len(words) - size + 1)
     codes = np.zeros(count, np.uint64)
-    for i, power in enumerate(_POWERS):
+    for i, power in enumerate(_POWERS[:size]):
         codes += (words[i : i + count].astype(np.uint64) + np.uint64(1)) * power
     return (codes ^ (codes >> np.uint64(32))).view(np.int64)
 
@@ -61,7 +73,7 @@ def align_span(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
 
 
 def test_items(benchmark: DataFrame) -> DataFrame:
-    """(item_id, words, seeds) of the test items that are long enough to have a seed."""
+    """(item_id, words, seeds) of the test items that have words; an item shorter than a seed is one seed."""
 
     def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +81,7 @@ def test_items(benchmark: DataFrame) -> DataFrame:
             columns = [
                 batch.column(0),
                 pa.array([w.view(np.int32) for w in words], pa.list_(pa.int32())),
-                pa.array([seed_codes(w) for w in words], pa.list_(pa.int64())),
+                pa.array([seed_codes(w, min(SEED_WORDS, max(1, len(w)))) for w in words], pa.list_(pa.int64())),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["item_id", "words", "seeds"])
 
@@ -90,8 +102,8 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return found
 
 
-def _regions(docs: DataFrame, seed_filter: np.ndarray, reach: int) -> DataFrame:
-    """The surroundings of all seeds in the documents: ``reach`` words before and after.
+def _regions(docs: DataFrame, seed_filter: np.ndarray, sizes: list[int], reach: int) -> DataFrame:
+    """The surroundings of all seeds of the given sizes in the documents: ``reach`` words before and after.
 
     Equal surroundings have the same ``passage``, a 128-bit digest of their words.
     """
@@ -103,13 +115,15 @@ def _regions(docs: DataFrame, seed_filter: np.ndarray, reach: int) -> DataFrame:
             rows = []
             for doc_id, text in zip(*batch.columns):
                 words = word_codes(text.as_py())
-                seeds = seed_codes(words)
+                by_size = [seed_codes(words, size) for size in sizes]
+                seeds, places = np.concatenate(by_size), np.concatenate([np.arange(len(s)) for s in by_size])
                 slots = seeds % FILTER_BITS
                 hits = np.flatnonzero(bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
                 if len(hits):
-                    for run in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
-                        start = max(0, int(run[0]) - reach)
-                        around = words[start : run[-1] + SEED_WORDS + reach].view(np.int32)
+                    hits = hits[np.argsort(places[hits], kind="stable")]
+                    for run in np.split(hits, np.flatnonzero(np.diff(places[hits]) > 2 * reach) + 1):
+                        start = max(0, int(places[run[0]]) - reach)
+                        around = words[start : places[run[-1]] + SEED_WORDS + reach].view(np.int32)
                         passage = blake2b(around.tobytes(), digest_size=16).digest()
                         rows.append((doc_id.as_py(), start, passage, around, np.unique(seeds[run])))
             columns = list(zip(*rows)) or [()] * 5
@@ -129,21 +143,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
 
     ``score`` is the alignment's share of a perfect one, at least ``min_score``;
     ``first_word`` and ``end_word`` bound the passage in the document's words
-    (runs of letters and digits). Documents without a test item have no row, nor
-    have null and empty texts. Items of fewer than five words are not looked
-    for, since any text may hold them. Rows with equal ids count as one document
+    (runs of letters and digits; single characters in scripts without spaces).
+    Documents without a test item have no row, nor have null and empty texts.
+    Items of fewer than five words are found where all their words stand in a
+    row, so an item of one common word is found in many documents. Rows with equal ids count as one document
     or item, whose best alignment is given. Other columns are not read.
 
     A filter of fixed size lets the scan of the documents keep only the
-    surroundings of five-word seeds that test items have. Surroundings are aligned
+    surroundings of seeds that test items have: five words in a row, or a whole
+    shorter item. Surroundings are aligned
     with every item they share a seed with, equal ones only once for all documents
     that hold them. So a passage that keeps five words in a row is found however
     common these words are.
     """
     items = staged(test_items(benchmark), "test-items")
     seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
-    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-    regions = staged(_regions(docs, _seed_filter(seeds), longest), "regions")
+    length = F.size("words")
+    longest, sizes = items.agg(F.max(length), F.collect_set(F.least(length, F.lit(SEED_WORDS)))).first()
+    regions = staged(_regions(docs, _seed_filter(seeds), sizes or [SEED_WORDS], longest or 0), "regions")
 
     hits = regions.select("passage", F.explode("seeds").alias("seed"))
     candidates = hits.join(seeds, "seed").select("passage", "item_id").distinct()

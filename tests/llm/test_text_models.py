@@ -103,3 +103,20 @@ def test_edited_passage_in_many_documents(spark):
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     found = {r.doc_id: r.score for r in find_contamination(docs, benchmark).collect()}
     assert found == {i: 0.8 for i in range(1001)} | {5000: 1.0}
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese, thai = "下列哪一种动物会飞而且有羽毛", "สัตว์ชนิดใดต่อไปนี้บินได้"
+    items = [(1, chinese), (2, thai), (3, "Who wrote Faust?"), (4, "Faust wrote this letter"), (5, "!?")]
+    rows = [
+        (1, f"今天天气很好。{chinese}？我不知道。", "zh", "s"),
+        (2, f"สวัสดี{thai} ครับ", "th", "s"),
+        (3, f"{words(1, 50)} who wrote faust {words(2, 50)}", "en", "s"),
+        (4, "Faust: who wrote it? This letter.", "en", "s"),
+        (5, chinese.replace("动物", "东西"), "zh", "s"),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in find_contamination(frame(spark, rows), benchmark).collect()}
+    assert set(found) == {(1, 1), (2, 2), (3, 3), (5, 1)}
+    assert tuple(found[3, 3])[2:] == (1.0, 50, 53)
+    assert found[1, 1].score == 1 and found[5, 1].score < 1
