@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from hashlib import blake2b
+from hashlib import blake2b, sha256
 from zlib import crc32
 
 import numpy as np
@@ -106,6 +106,7 @@ def _regions(docs: DataFrame, seed_filter: np.ndarray, sizes: list[int], reach:
     """The surroundings of all seeds of the given sizes in the documents: ``reach`` words before and after.
 
     Equal surroundings have the same ``passage``, a 128-bit digest of their words.
+    ``nameless`` tells rows without a doc_id apart; it is null for the others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
 
@@ -113,49 +114,40 @@ def _regions(docs: DataFrame, seed_filter: np.ndarray, sizes: list[int], reach:
         bits = shared.value
         for batch in batches:
             rows = []
-            for doc_id, text in zip(*batch.columns):
+            for doc_id, nameless, text in zip(*batch.columns):
                 words = word_codes(text.as_py())
                 by_size = [seed_codes(words, size) for size in sizes]
                 seeds, places = np.concatenate(by_size), np.concatenate([np.arange(len(s)) for s in by_size])
                 slots = seeds % FILTER_BITS
                 hits = np.flatnonzero(bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
                 if len(hits):
+                    row = doc_id.as_py(), nameless.as_py(), sha256(text.as_buffer()).hexdigest()
                     hits = hits[np.argsort(places[hits], kind="stable")]
                     for run in np.split(hits, np.flatnonzero(np.diff(places[hits]) > 2 * reach) + 1):
                         start = max(0, int(places[run[0]]) - reach)
                         around = words[start : places[run[-1]] + SEED_WORDS + reach].view(np.int32)
                         passage = blake2b(around.tobytes(), digest_size=16).digest()
-                        rows.append((doc_id.as_py(), start, passage, around, np.unique(seeds[run])))
-            columns = list(zip(*rows)) or [()] * 5
+                        rows.append((*row, start, passage, around, np.unique(seeds[run])))
+            columns = list(zip(*rows)) or [()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _REGION_TYPES)], _REGION_NAMES)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        found, "doc_id long, start long, passage binary, around array<int>, seeds array<long>"
+    doc_id = F.col("doc_id").cast("long")
+    nameless = F.when(doc_id.isNull(), F.monotonically_increasing_id())
+    return docs.select(doc_id, nameless, F.col("text").cast("string")).mapInArrow(
+        found,
+        "doc_id long, nameless long, text_sha string, start long, passage binary, around array<int>, seeds array<long>",
     )
 
 
-_REGION_NAMES = ["doc_id", "start", "passage", "around", "seeds"]
-_REGION_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())]
-
-
-def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """(doc_id, item_id, score, first_word, end_word): one row for each document and test item it holds.
+_REGION_NAMES = ["doc_id", "nameless", "text_sha", "start", "passage", "around", "seeds"]
+_REGION_TYPES = [
+    *(pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.binary()),
+    *(pa.list_(pa.int32()), pa.list_(pa.int64())),
+]
 
-    ``score`` is the alignment's share of a perfect one, at least ``min_score``;
-    ``first_word`` and ``end_word`` bound the passage in the document's words
-    (runs of letters and digits; single characters in scripts without spaces).
-    Documents without a test item have no row, nor have null and empty texts.
-    Items of fewer than five words are found where all their words stand in a
-    row, so an item of one common word is found in many documents. Rows with equal ids count as one document
-    or item, whose best alignment is given. Other columns are not read.
 
-    A filter of fixed size lets the scan of the documents keep only the
-    surroundings of seeds that test items have: five words in a row, or a whole
-    shorter item. Surroundings are aligned
-    with every item they share a seed with, equal ones only once for all documents
-    that hold them. So a passage that keeps five words in a row is found however
-    common these words are.
-    """
+def _contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float) -> DataFrame:
+    """(doc_id, nameless, text_sha, item_id, score, first_word, end_word) of each passage that holds an item."""
     items = staged(test_items(benchmark), "test-items")
     seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
     length = F.size("words")
@@ -183,26 +175,50 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
     scored = pairs.select("passage", "item_id", "around", "words").mapInArrow(
         aligned, "passage binary, item_id long, score double, first long, end long"
     )
-    found = regions.select("doc_id", "start", "passage").join(scored, "passage").select(
+    return regions.drop("around", "seeds").join(scored, "passage").select(
         "doc_id",
+        "nameless",
+        "text_sha",
         "item_id",
         "score",
         (F.col("start") + F.col("first")).alias("first_word"),
         (F.col("start") + F.col("end")).alias("end_word"),
     )
+
+
+_FOUND_NAMES = ["passage", "item_id", "score", "first", "end"]
+_FOUND_TYPES = [pa.binary(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """(doc_id, item_id, score, first_word, end_word): one row for each document and test item it holds.
+
+    ``score`` is the alignment's share of a perfect one, at least ``min_score``;
+    ``first_word`` and ``end_word`` bound the passage in the document's words
+    (runs of letters and digits; single characters in scripts without spaces).
+    Documents without a test item have no row, nor have null and empty texts.
+    Items of fewer than five words are found where all their words stand in a
+    row, so an item of one common word is found in many documents. Rows with
+    equal ids count as one document or item, whose best alignment is given; each
+    row with a null id is a document of its own. Other columns are not read.
+
+    A filter of fixed size lets the scan of the documents keep only the
+    surroundings of seeds that test items have: five words in a row, or a whole
+    shorter item. Surroundings are aligned with every item they share a seed with,
+    equal ones only once for all documents that hold them. So a passage that keeps
+    five words in a row is found however common these words are.
+    """
     best = F.max_by(F.struct("first_word", "end_word"), F.struct("score", -F.col("first_word")))
     return (
-        found.groupBy("doc_id", "item_id")
+        _contaminated(docs, benchmark, min_score)
+        .groupBy("doc_id", "nameless", "item_id")
         .agg(F.max("score").alias("score"), best.alias("span"))
         .select("doc_id", "item_id", "score", "span.first_word", "span.end_word")
     )
 
 
-_FOUND_NAMES = ["passage", "item_id", "score", "first", "end"]
-_FOUND_TYPES = [pa.binary(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
-
-
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no test item."""
-    found = find_contamination(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows whose text holds no test item, whatever their doc_id."""
+    found = _contaminated(docs, benchmark, MIN_SCORE).select("text_sha").distinct()
+    text_sha = F.sha2(docs["text"].cast("string").cast("binary"), 256)
+    return docs.join(found, text_sha == found["text_sha"], "left_anti").select(docs.columns)

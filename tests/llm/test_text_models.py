@@ -120,3 +120,13 @@ def test_short_items_and_scripts_without_spaces(spark):
     assert set(found) == {(1, 1), (2, 2), (3, 3), (5, 1)}
     assert tuple(found[3, 3])[2:] == (1.0, 50, 53)
     assert found[1, 1].score == 1 and found[5, 1].score < 1
+
+
+def test_contaminated_rows_without_id(spark):
+    item = words(70, 20)
+    texts = [(None, item), (None, item), (None, f"é {item}"), (None, "clean"), (1, item), (1, "clean too"), (None, None)]
+    docs = frame(spark, [(*t, "en", "s") for t in texts])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(str(r.doc_id) for r in find_contamination(docs, benchmark).collect()) == ["1", "None", "None", "None"]
+    kept = [(r.doc_id, r.text) for r in drop_contaminated(docs, benchmark).collect()]
+    assert sorted(kept, key=str) == sorted([(None, "clean"), (1, "clean too"), (None, None)], key=str)
