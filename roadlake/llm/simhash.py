@@ -103,10 +103,20 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     )
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ``_row``: a number for each row that grows with doc_id, null ids last."""
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_row")
+    return staged(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents that stay: of each group of near duplicates the one with the smallest doc_id.
+    """The documents that stay: of each group of near duplicates one row, with the smallest doc_id.
 
-    Rows whose doc_id is null cannot be told apart by id and all stay.
+    Where ids are null or repeated, rows are numbered in a copy of ``docs`` to tell them apart.
     """
-    dropped = near_duplicates(docs, words).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows, key = docs, "doc_id"
+    if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        rows, key = _numbered(docs), "_row"
+    found = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), words)
+    dropped = found.where("component_id < doc_id").select(F.col("doc_id").alias(key))
+    return rows.join(dropped, key, "left_anti").select(docs.columns)

@@ -8,6 +8,7 @@ import re
 
 import xxhash
 
+from llm_rows import frame, words
 from roadlake.llm.components import connected_components
 from roadlake.llm.exact_dedup import exact_duplicates
 from roadlake.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
@@ -54,10 +55,17 @@ def test_near_duplicates(odd_rows, odd_docs, no_docs):
     assert sorted(map(tuple, near_duplicates(odd_docs).collect())) == expected
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(label.values())
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label.values()))
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_stays_without_unique_ids(spark):
+    first, second, third = words(1, 50), words(2, 50), words(3, 50)
+    rows = [(None, first), (None, first), (7, second), (7, second), (None, second), (9, third), (8, third), (7, third)]
+    kept = drop_near_duplicates(frame(spark, [(*r, "en", "s") for r in rows]).repartition(3)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(None, first), (7, second), (7, third)], key=str)
+
+
 def test_fingerprint_blocks():
     text = " ".join(random.Random(3).choices("abcdefghij", k=40_000))
     assert fingerprint(text) % (1 << 64) == plain_fingerprint(text)
