@@ -3,7 +3,7 @@
 Each function takes (spark, tables_dir) and returns one row for each row of its
 table, or for each finding. The tables are ``documents`` (doc_id, text, lang,
 source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url, html).
+text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from roadlake.lake import new_workspace
 from roadlake.llm import decontamination, exact_dedup, language, mixing, simhash, token_counts, token_files, toxicity
+from roadlake.llm.ranked_search import search
+from roadlake.llm.repeated_passages import remove_repeats
+from roadlake.llm.staging import staged
 from roadlake.llm.url_rules import judge_urls
+from roadlake.llm.whitening import whiten
 from roadlake.plans.tables import load_table
 
 #: The id that ends each document in the token files.
@@ -90,3 +94,19 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def nearest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, ranked by their shared terms."""
+    documents, benchmark = (load_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return search(documents, benchmark)
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a checksum of what remains without it."""
+    return staged(remove_repeats(load_table(spark, tables_dir, "documents")).drop("kept"), "removed-repeats")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding in the four directions in which embeddings vary most, scaled to unit variance."""
+    return whiten(load_table(spark, tables_dir, "embeddings"))
