@@ -51,6 +51,14 @@ class Lake:
     def silver(self) -> str:
         return f"{self.root}/silver"
 
+    @property
+    def deliveries(self) -> str:
+        return f"{self.root}/silver_deliveries"
+
+    @property
+    def delivery_log(self) -> str:
+        return f"{self.root}/silver_deliveries/_log"
+
     @property
     def gold(self) -> str:
         return f"{self.root}/gold/top_cities"
@@ -67,10 +75,6 @@ class Lake:
     def predictions(self) -> str:
         return f"{self.root}/predictions/severity"
 
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
-
     @property
     def warehouse(self) -> str:
         return f"{self.root}/warehouse"

@@ -7,6 +7,8 @@ deduplicates rows: one silver row per raw row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ PARSERS = {
 TEXT_COLUMNS = ("Description", "City", "State")
 
 
-def clean_reports(raw: DataFrame) -> DataFrame:
-    """Type and normalize raw reports into the silver columns.
+def clean_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Type and normalize raw reports into the silver columns, with the ``keep`` columns as they are.
 
     Start_Time becomes a UTC timestamp, coordinates doubles, Severity an int;
     Description, City and State are trimmed of plain spaces and lower-cased;
@@ -44,8 +46,9 @@ def clean_reports(raw: DataFrame) -> DataFrame:
         parse_double("Start_Lng").alias("Start_Lng"),
         parse_severity("Severity").alias("Severity"),
         *[normalize_text(c).alias(c) for c in TEXT_COLUMNS],
+        *keep,
     )
-    return typed.select(*typed.columns, *date_parts("Start_Time")).select(*SILVER_COLUMNS)
+    return typed.select(*typed.columns, *date_parts("Start_Time")).select(*SILVER_COLUMNS, *keep)
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:

@@ -12,10 +12,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadlake.functions.buckets import load_batch
 from roadlake.functions.formatting import accuracy_percent
@@ -25,8 +27,8 @@ from roadlake.operators import evaluation, marts
 from roadlake.operators import severity_model as sm
 from roadlake.operators.cleaning import clean_reports
 from roadlake.sources import bronze, catalog, metrics_docs, silver
-from roadlake.sources.files import read_csv, write_mart
-from roadlake.schemas import MODEL_INPUT_COLUMNS, RAW_SCHEMA
+from roadlake.sources.files import header_names, read_csv, write_mart
+from roadlake.schemas import DATE_PARTS, MODEL_INPUT_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
 
 log = logging.getLogger("roadlake")
 
@@ -34,6 +36,7 @@ GOLD_SIZE = 20
 DATABASE = "accidents_db"
 TABLE = "silver_accidents"
 VIEW = "silver_accidents_view"
+BATCHES = range(1, len(LOAD_DATES) + 1)
 
 
 @dataclass(frozen=True)
@@ -45,9 +48,19 @@ class LoadReport:
     rows: int
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The raw export as a headered CSV with its declared column types."""
-    return read_csv(spark, path, RAW_SCHEMA)
+def read_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The raw export as a headered CSV whose header names the columns.
+
+    Columns that the library knows have their declared types. All others are
+    text, whatever they hold, so no value is changed. Every file must have the
+    same header. ``multiline`` reads values that hold line breaks, at one task
+    for each file.
+    """
+    names = header_names(spark, path, multiline)
+    sanitized_names(names)
+    known = {f.name: f.dataType for f in RAW_SCHEMA.fields}
+    schema = StructType([StructField(name, known.get(name, StringType())) for name in names])
+    return read_csv(spark, path, schema, multiline)
 
 
 def sanitize_columns(raw: DataFrame) -> DataFrame:
@@ -100,17 +113,29 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, lake: Lake, batch: int,
     return _land(spark, sanitize_columns(raw), lake, load_date_of(batch), files, batch)
 
 
+def ingest_batches(spark: SparkSession, raw: DataFrame, lake: Lake, batches: Iterable[int] = BATCHES,
+                   files: int | None = bronze.FILES_PER_LOAD) -> list[LoadReport]:
+    """Land several batches of the raw export with a single scan of it.
+
+    The rows are kept on the executors' disks while one batch after the other is
+    written; a lost executor reads its part of the export again.
+    """
+    batches = list(batches)
+    rows = sanitize_columns(raw)
+    if len(batches) > 1:
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        return [_land(spark, rows, lake, load_date_of(batch), files, batch) for batch in batches]
+    finally:
+        rows.unpersist()
+
+
 def resume_ingest(spark: SparkSession, raw: DataFrame, lake: Lake,
                   files: int | None = bronze.FILES_PER_LOAD) -> list[LoadReport]:
     """Land every batch whose folder is not finished; finished folders stay as they are."""
     done = set(bronze.finished_dates(spark, lake))
-    reports = []
-    for batch, load_date in enumerate(LOAD_DATES, start=1):
-        if load_date in done:
-            log.info("bronze %s already finished", load_date)
-            continue
-        reports.append(ingest_batch(spark, raw, lake, batch, files))
-    return reports
+    log.info("bronze already finished: %s", sorted(map(str, done)))
+    return ingest_batches(spark, raw, lake, [b for b in BATCHES if load_date_of(b) not in done], files)
 
 
 def build_silver(spark: SparkSession, lake: Lake, load_dates: Iterable[date | str] | None = None) -> int:
@@ -118,12 +143,24 @@ def build_silver(spark: SparkSession, lake: Lake, load_dates: Iterable[date | st
 
     The whole silver tree is replaced. Returns the number of rows written.
     """
-    rows = clean_reports(bronze.read_bronze(spark, lake, load_dates))
-    written = silver.write_partitioned(rows, lake.silver)
+    rows = clean_reports(bronze.read_bronze(spark, lake, load_dates, with_load_date=True), keep=[silver.LOAD_DATE])
+    written = silver.rebuild(spark, lake, rows)
     log.info("silver: %d rows", written)
     return written
 
 
+def update_silver(spark: SparkSession, lake: Lake, load_date: date | str) -> int:
+    """Fold one bronze load date into silver, replacing what it brought before.
+
+    Only this load date is read and cleaned. Other load dates keep their rows,
+    also on the same event dates. Running it again, after a stop or
+    with the same bronze, gives the same silver. Returns the rows of the load date.
+    """
+    written = silver.deliver(spark, lake, load_date, clean_reports(bronze.read_bronze(spark, lake, [load_date])))
+    log.info("silver: %d rows of load date %s", written, load_date)
+    return written
+
+
 def publish_silver(spark: SparkSession, lake: Lake, db: str = DATABASE, table: str = TABLE,
                    drop_first: bool = False, location: str | None = None,
                    external: bool = False) -> DataFrame:
@@ -137,9 +174,11 @@ def publish_silver(spark: SparkSession, lake: Lake, db: str = DATABASE, table: s
     propagate.
     """
     catalog.prepare_database(spark, db, location=location, drop_table=table if drop_first else None)
-    catalog.register_view(silver.read_partitioned(spark, lake.silver), VIEW)
+    catalog.register_view(silver.read_silver(spark, lake), VIEW)
     if external:
-        qualified = catalog.register_external(spark, db, table, lake.silver)
+        if silver.delivered_dates(spark, lake):
+            raise ValueError("silver holds deliveries beside its tree; rebuild it to publish it in place")
+        qualified = catalog.register_external(spark, db, table, lake.silver, SILVER_SCHEMA, DATE_PARTS)
     else:
         qualified = catalog.save_table(spark.table(VIEW), db, table)
     return spark.sql(f"SELECT * FROM {qualified}")
@@ -153,7 +192,7 @@ def write_gold(spark: SparkSession, silver_df: DataFrame, lake: Lake, k: int = G
 
 def top_cities(spark: SparkSession, lake: Lake, k: int = GOLD_SIZE) -> DataFrame:
     """The gold job: rank silver cities and replace the gold table."""
-    return write_gold(spark, silver.read_partitioned(spark, lake.silver), lake, k)
+    return write_gold(spark, silver.read_silver(spark, lake), lake, k)
 
 
 # Data-mart tables computed from silver, by name.
@@ -177,7 +216,7 @@ def write_marts(spark: SparkSession, lake: Lake, names: Iterable[str] = tuple(MA
     Each table lands at ``<root>/marts/<name>``; each reads only the silver
     columns it counts. Returns the paths written.
     """
-    rows = silver.read_partitioned(spark, lake.silver)
+    rows = silver.read_silver(spark, lake)
     written = []
     for name in names:
         path = f"{lake.root}/marts/{name}"
@@ -188,7 +227,7 @@ def write_marts(spark: SparkSession, lake: Lake, names: Iterable[str] = tuple(MA
 
 def lake_training_frame(spark: SparkSession, lake: Lake, silver_df: DataFrame | None = None) -> DataFrame:
     """The model input: silver (the lake's unless given) restricted to the lake's gold cities."""
-    rows = silver_df if silver_df is not None else silver.read_partitioned(spark, lake.silver)
+    rows = silver_df if silver_df is not None else silver.read_silver(spark, lake)
     return sm.training_frame(rows, spark.read.parquet(lake.gold))
 
 
@@ -268,7 +307,7 @@ def write_predictions(spark: SparkSession, lake: Lake, run_id: str) -> DataFrame
     stored predictions of every run, read back.
     """
     model = sm.load_model(lake.model, spark)
-    rows = marts.restrict_to_keys(silver.read_partitioned(spark, lake.silver), spark.read.parquet(lake.gold), few=True)
+    rows = marts.restrict_to_keys(silver.read_silver(spark, lake), spark.read.parquet(lake.gold), few=True)
     complete = sm.drop_incomplete(rows, [c for c in MODEL_INPUT_COLUMNS if c != "Severity"])
     scored = sm.predict(model, complete).select(
         F.lit(run_id).alias("run_id"),
@@ -297,8 +336,7 @@ def refresh_lake(spark: SparkSession, export_path: str, lake: Lake, db: str = DA
     The first failing stage raises and stops the later ones. Returns gold.
     """
     raw = read_export(spark, export_path)
-    for batch in range(1, len(LOAD_DATES) + 1):
-        ingest_batch(spark, raw, lake, batch, files)
+    ingest_batches(spark, raw, lake, files=files)
     build_silver(spark, lake, LOAD_DATES)
     publish_silver(spark, lake, db, table, location=f"{lake.warehouse}/{db}.db")
     top_cities(spark, lake)

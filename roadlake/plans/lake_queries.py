@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlake.lake import LOAD_DATES, Lake, new_lake
+from roadlake.lake import Lake, new_lake
 from roadlake.plans import jobs
 from roadlake.plans.tables import BATCH_OF_ID_SQL, SILVER_ROWS_SQL, raw_reports, with_silver
 from roadlake.sources import bronze, silver
@@ -19,9 +19,7 @@ from roadlake.schemas import DATE_PARTS
 
 def land_all(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
     """Land the three bronze batches of the raw table."""
-    raw = raw_reports(spark, tables_dir)
-    for batch in range(1, len(LOAD_DATES) + 1):
-        jobs.ingest_batch(spark, raw, lake, batch)
+    jobs.ingest_batches(spark, raw_reports(spark, tables_dir), lake)
 
 
 def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -39,17 +41,30 @@ def save_table(df: DataFrame, db: str, table: str) -> str:
     """Replace a managed, unpartitioned Parquet table; returns its qualified name.
 
     The rows go to a table of another name first, which takes the old one's place
-    when it is complete, so a failed write leaves the old table as it was.
+    when it is complete. A failed write leaves the old table as it was and nothing
+    else behind. A stop while the names change leaves the old table under the name
+    ``<table>_previous``; the next call gives it back its name before it writes.
     """
-    qualified = f"{_checked(db)}.{_checked(table)}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"{qualified}_incoming")
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {qualified}")
-    df.sparkSession.sql(f"ALTER TABLE {qualified}_incoming RENAME TO {qualified}")
+    spark, qualified = df.sparkSession, f"{_checked(db)}.{_checked(table)}"
+    incoming, previous = f"{qualified}_incoming", f"{qualified}_previous"
+    if spark.catalog.tableExists(previous) and not spark.catalog.tableExists(qualified):
+        spark.sql(f"ALTER TABLE {previous} RENAME TO {qualified}")
+    try:
+        df.write.mode("overwrite").format("parquet").saveAsTable(incoming)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {previous}")
+    if spark.catalog.tableExists(qualified):
+        spark.sql(f"ALTER TABLE {qualified} RENAME TO {previous}")
+    spark.sql(f"ALTER TABLE {incoming} RENAME TO {qualified}")
+    spark.sql(f"DROP TABLE IF EXISTS {previous}")
     return qualified
 
 
-def register_external(spark: SparkSession, db: str, table: str, path: str) -> str:
-    """Name a partitioned Parquet tree in the catalog without copying it.
+def register_external(spark: SparkSession, db: str, table: str, path: str, schema: StructType,
+                      by: Sequence[str]) -> str:
+    """Name a Parquet tree partitioned ``by`` some columns in the catalog without copying it.
 
     An existing table of that name is dropped first (dropping an external table
     leaves its files); the partitions found under ``path`` are registered, so
@@ -59,6 +74,7 @@ def register_external(spark: SparkSession, db: str, table: str, path: str) -> st
     if "'" in path:
         raise ValueError(f"path may not hold a quote: {path!r}")
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     return qualified

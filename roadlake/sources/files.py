@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# CSV options that keep text exactly: no trimming, quoting where needed.
+# CSV options that keep text exactly: no trimming, quoting where needed, a quote within quotes doubled.
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
@@ -15,6 +16,7 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -42,16 +44,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.schema(schema).option("enforceSchema", "false").csv(path)
 
 
-def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read one or more Parquet folders or globs; a missing path is an error."""
-    return spark.read.parquet(*paths)
+def header_names(spark: SparkSession, path: str, multiline: bool = False) -> list[str]:
+    """The column names in the first record of a CSV, exactly as they stand there; each column must have one."""
+    options = {**CSV_READ_OPTIONS, "header": "false", "multiLine": str(multiline).lower()}
+    first = spark.read.options(**options).csv(path).first()
+    if first is None or None in first:
+        raise ValueError(f"no header, or one with unnamed columns, in {path}")
+    return list(first)
 
 
 def write_mart(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet result table."""
     df.write.mode("overwrite").parquet(path)
-
-
-def rebalance(df: DataFrame, n: int) -> DataFrame:
-    """Spread rows evenly over ``n`` partitions; content is unchanged."""
-    return df.repartition(n)
