@@ -58,6 +58,11 @@ def parse_timestamp(col: Column | str) -> Column:
     return F.concat(text, zone).try_cast("timestamp")
 
 
+def has_clock(col: Column | str) -> Column:
+    """Whether start-time text states a time of day, not a date alone."""
+    return F.length(F.regexp_extract(as_column(col), TIMESTAMP_TEXT, 1)) > 10
+
+
 def normalize_text(col: Column | str) -> Column:
     """Trim plain U+0020 spaces at both ends, then lower-case every letter.
 

@@ -11,7 +11,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Load dates of the three raw-export batches, batch 1 first.
 LOAD_DATES = (date(2025, 1, 1), date(2025, 1, 2), date(2025, 1, 3))
@@ -67,6 +67,18 @@ class Lake:
     def model(self) -> str:
         return f"{self.root}/models/severity"
 
+    @property
+    def tuned_model(self) -> str:
+        return f"{self.root}/models/severity_tuned"
+
+    @property
+    def checked(self) -> str:
+        return f"{self.root}/checked/accident_reports"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine/accident_reports"
+
     @property
     def metrics(self) -> str:
         return f"{self.root}/metrics/severity"
@@ -119,3 +131,14 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 def new_lake(spark: SparkSession, purpose: str) -> Lake:
     """A lake rooted in a fresh working folder under the shared folder."""
     return Lake(new_workspace(spark, purpose))
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, computed once and read back from the cluster's shared folder.
+
+    For tables that several steps read: later steps neither repeat the work nor
+    depend on the executors that did it.
+    """
+    path = new_workspace(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

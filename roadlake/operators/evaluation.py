@@ -81,6 +81,54 @@ def accuracy_by_run(scored: DataFrame) -> DataFrame:
     )
 
 
+def accuracy_by_month(scored: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per run and month of the accidents: labeled rows, correct rows and their ratio.
+
+    ``scored`` has one row per run and ID, and ``silver`` tells when the report of an ID
+    happened. The month is null where no dated report has the ID, or where reports
+    of different months share it.
+    """
+    month = F.col("year") * 12 + F.col("month") - 1
+    months = (
+        silver.where("year IS NOT NULL")
+        .groupBy("ID")
+        .agg(F.min(month).alias("at"), F.max(month).alias("latest"))
+        .where("at = latest")
+        .select("ID", F.floor(F.col("at") / 12).cast("int").alias("year"), (F.col("at") % 12 + 1).cast("int").alias("month"))
+    )
+    return (
+        labeled(scored)
+        .join(months, "ID", "left")
+        .groupBy("run_id", "year", "month")
+        .agg(F.count("*").alias("rows"), F.count_if(_correct()).alias("correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("rows"))
+    )
+
+
+def class_scores(cells: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of every class of each run, from its confusion cells.
+
+    A class has a row if it occurs as an actual or as a predicted one. Precision is null
+    for a class never predicted, recall for one that never occurred.
+    """
+    hits, none = F.when(_correct(), F.col("count")).otherwise(0), F.lit(0)
+    sides = F.array(
+        F.struct(F.col("Severity").cast("double").alias("class"), F.col("count").alias("actual"),
+                 none.alias("predicted"), hits.alias("correct")),
+        F.struct(F.col("prediction").alias("class"), none.alias("actual"),
+                 F.col("count").alias("predicted"), none.alias("correct")),
+    )
+    sums = labeled(cells).select("run_id", F.inline(sides)).groupBy("run_id", "class").agg(
+        *[F.sum(c).alias(c) for c in ("actual", "predicted", "correct")]
+    )
+    return sums.select(
+        "*",
+        (F.col("correct") / F.nullif("predicted", none)).alias("precision"),
+        (F.col("correct") / F.nullif("actual", none)).alias("recall"),
+        (2 * F.col("correct") / (F.col("actual") + F.col("predicted"))).alias("f1"),
+    )
+
+
 def cells_with_accuracy(cells: DataFrame) -> DataFrame:
     """Sorted confusion cells, each carrying the accuracy of all cells.
 

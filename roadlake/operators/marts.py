@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.functions.parsing import utc_day, utc_hour
+from roadlake.functions.parsing import normalize_text, parse_severity, utc_day, utc_hour
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -92,6 +92,17 @@ def weekday_hour_counts(silver: DataFrame) -> DataFrame:
     return count_by(slots, ["weekday", "hour"])
 
 
+def severity_by_weather(raw: DataFrame) -> DataFrame:
+    """Rows per weather condition, day or night, and Severity, with their share within the condition and time of day."""
+    known = [normalize_text(c).alias(c) for c in ("Weather_Condition", "Sunrise_Sunset")]
+    counts = count_by(
+        raw.select(*known, parse_severity("Severity").alias("Severity")),
+        ["Weather_Condition", "Sunrise_Sunset", "Severity"],
+    )
+    alike = Window.partitionBy("Weather_Condition", "Sunrise_Sunset")
+    return counts.withColumn("share", F.col("count") / F.sum("count").over(alike))
+
+
 def severity_counts(frame: DataFrame) -> DataFrame:
     """Rows per Severity class."""
     return count_by(frame.select("Severity"), ["Severity"])

@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.buckets import holdout_side
@@ -125,6 +125,11 @@ def forest(num_trees: int = NUM_TREES, max_bins: int = MAX_BINS, max_depth: int
     )
 
 
+def learnable(label: str = LABEL) -> Column:
+    """Whether a row's severity is a class that the forest can learn."""
+    return (F.col(label) >= 0) & (F.col(label) < NUM_CLASSES)
+
+
 def labeled_for_training(train: DataFrame, label: str = LABEL) -> DataFrame:
     """Training rows whose class the forest can learn, with a nominal ``label``.
 
@@ -133,9 +138,8 @@ def labeled_for_training(train: DataFrame, label: str = LABEL) -> DataFrame:
     Rows whose severity lies outside 0 to 4 cannot be a class and are not fitted.
     """
     meta = {"ml_attr": {"type": "nominal", "num_vals": NUM_CLASSES, "name": LABEL_COLUMN}}
-    value = F.col(label)
-    return train.where((value >= 0) & (value < NUM_CLASSES)).withColumn(
-        LABEL_COLUMN, value.cast("double").alias(LABEL_COLUMN, metadata=meta)
+    return train.where(learnable(label)).withColumn(
+        LABEL_COLUMN, F.col(label).cast("double").alias(LABEL_COLUMN, metadata=meta)
     )
 
 
@@ -171,11 +175,11 @@ def stable_layout(rows: DataFrame, partitions: int, chunk: int = COPIES_PER_CHUN
     return expanded.sortWithinPartitions(content, *cols, "_chunk", "_copy").drop("_chunk", "_copy")
 
 
-def fit_pipeline(train: DataFrame, num_trees: int = NUM_TREES, max_bins: int = MAX_BINS,
-                 seed: int = SEED, partitions: int | None = None) -> PipelineModel:
-    """Fit indexers, assembler and forest on training rows only.
+def fit_forests(train: DataFrame, sizes: Sequence[tuple[int, int]], max_bins: int = MAX_BINS, seed: int = SEED,
+                partitions: int | None = None) -> list[PipelineModel]:
+    """Fit one pipeline for each (trees, depth) in ``sizes``, on the same training rows and indexes.
 
-    Categories are counted over all training rows; the forest learns from those
+    Categories are counted over all training rows; the forests learn from those
     whose class lies in 0 to 4. The rows are laid out by ``stable_layout`` over
     ``partitions`` (default: by ROWS_PER_PARTITION), so the same training rows
     give the same forest on every run and every cluster. They are persisted (memory, spilling to disk) while
@@ -186,12 +190,19 @@ def fit_pipeline(train: DataFrame, num_trees: int = NUM_TREES, max_bins: int = M
     rows = stable_layout(train, slots).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         features = Pipeline(stages=[indexer(), assembler()]).fit(rows)
-        trees = forest(num_trees, max_bins, seed=seed).fit(features.transform(labeled_for_training(rows)))
-        return PipelineModel(stages=[*features.stages, trees])
+        labeled = features.transform(labeled_for_training(rows))
+        fitted = [forest(trees, max_bins, depth, seed).fit(labeled) for trees, depth in sizes]
+        return [PipelineModel(stages=[*features.stages, trees]) for trees in fitted]
     finally:
         rows.unpersist()
 
 
+def fit_pipeline(train: DataFrame, num_trees: int = NUM_TREES, max_bins: int = MAX_BINS, seed: int = SEED,
+                 partitions: int | None = None, max_depth: int = MAX_DEPTH) -> PipelineModel:
+    """Fit indexers, assembler and one forest on training rows only, as ``fit_forests`` does."""
+    return fit_forests(train, [(num_trees, max_depth)], max_bins, seed, partitions)[0]
+
+
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add the indexes, ``features``, ``rawPrediction``, ``probability`` and ``prediction``."""
     return model.transform(df)

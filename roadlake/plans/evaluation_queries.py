@@ -14,7 +14,7 @@ from roadlake.functions.formatting import accuracy_percent, accuracy_text, round
 from roadlake.lake import new_workspace
 from roadlake.operators import evaluation as ev
 from roadlake.sources import metrics_docs
-from roadlake.plans.tables import documents, predictions
+from roadlake.plans.tables import documents, predictions, silver_rows, with_silver
 
 # The model run the single-run reports describe.
 REPORTED_RUN = "rf-20250103-7c1e4a"
@@ -68,6 +68,16 @@ def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.majority_baseline(_all_runs(spark, tables_dir, labeled_only=True))
 
 
+def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's accuracy over the months in which the scored accidents happened."""
+    return ev.accuracy_by_month(_all_runs(spark, tables_dir, labeled_only=True), silver_rows(spark, tables_dir))
+
+
+def class_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 of every class of every run."""
+    return ev.class_scores(confusion_by_run(spark, tables_dir))
+
+
 def read_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion cells of every readable stored document, as rows.
 
@@ -149,6 +159,25 @@ FROM (SELECT run_id, Severity, prediction, count(*) AS count FROM ({_DISTINCT_SC
       GROUP BY run_id, Severity, prediction) c
 GROUP BY run_id
 """
+MODEL_DRIFT_SQL = with_silver(f"""
+SELECT run_id, year, month, count(*) AS rows, count(*) FILTER (prediction = Severity) AS correct,
+       CAST(count(*) FILTER (prediction = Severity) AS DOUBLE) / count(*) AS accuracy
+FROM ({_DISTINCT_SCORED_SQL}) d
+LEFT JOIN (SELECT ID, any_value(year) AS year, any_value(month) AS month FROM silver WHERE year IS NOT NULL
+           GROUP BY ID HAVING count(DISTINCT year * 12 + month) = 1) dated USING (ID)
+WHERE Severity IS NOT NULL GROUP BY run_id, year, month
+""")
+CLASS_SCORES_SQL = f"""
+SELECT *, correct / CAST(NULLIF(predicted, 0) AS DOUBLE) AS precision, correct / CAST(NULLIF(actual, 0) AS DOUBLE) AS recall,
+       2.0::DOUBLE * correct / (actual + predicted) AS f1
+FROM (SELECT run_id, class, CAST(sum(a) AS BIGINT) AS actual, CAST(sum(p) AS BIGINT) AS predicted,
+             CAST(sum(c) AS BIGINT) AS correct
+      FROM (SELECT run_id, Severity::DOUBLE AS class, 1 AS a, 0 AS p, CAST(prediction = Severity AS INTEGER) AS c
+            FROM ({_DISTINCT_SCORED_SQL}) d WHERE Severity IS NOT NULL
+            UNION ALL
+            SELECT run_id, prediction, 0, 1, 0 FROM ({_DISTINCT_SCORED_SQL}) d WHERE Severity IS NOT NULL) sides
+      GROUP BY run_id, class) sums
+"""
 MAJORITY_BASELINE_SQL = f"""
 SELECT run_id, arg_max(Severity, count * 100000 - Severity) AS majority,
        CAST(max(count) AS DOUBLE) / sum(count) AS share

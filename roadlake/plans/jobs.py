@@ -8,7 +8,7 @@ write replaces its target; rerunning a job gives the same result.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -22,13 +22,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from roadlake.functions.buckets import load_batch
 from roadlake.functions.formatting import accuracy_percent
 from roadlake.functions.naming import sanitized_names
-from roadlake.lake import LOAD_DATES, Lake, as_date, load_date_of
-from roadlake.operators import evaluation, marts
+from roadlake.lake import LOAD_DATES, Lake, as_date, load_date_of, stored
+from roadlake.operators import evaluation, marts, model_selection, quality
 from roadlake.operators import severity_model as sm
 from roadlake.operators.cleaning import clean_reports
 from roadlake.sources import bronze, catalog, metrics_docs, silver
 from roadlake.sources.files import header_names, read_csv, write_mart
-from roadlake.schemas import DATE_PARTS, MODEL_INPUT_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
+from roadlake.schemas import DATE_PARTS, MODEL_INPUT_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
 log = logging.getLogger("roadlake")
 
@@ -161,6 +161,26 @@ def update_silver(spark: SparkSession, lake: Lake, load_date: date | str) -> int
     return written
 
 
+def quarantine_reports(spark: SparkSession, raw: DataFrame, lake: Lake) -> DataFrame:
+    """Write usable reports to the lake's checked silver table and all others to its quarantine.
+
+    The quarantine, which is returned read back, holds the ID, the six required columns as they
+    were sent and the names of those at fault. Both tables are replaced. Rows that are
+    missing from them, or too many there, are an error.
+    """
+    judged = quality.judged_reports(raw)
+    usable = F.size("reasons") == 0
+    passed = silver.write_partitioned(judged.where(usable).select(*SILVER_COLUMNS), lake.checked)
+    as_sent = [F.col(f"raw_{c}").alias(c) for c in quality.REQUIRED]
+    write_mart(judged.where(~usable).select("ID", *as_sent, "reasons"), lake.quarantine)
+    held_back = spark.read.parquet(lake.quarantine)
+    held, rows = held_back.count(), raw.count()
+    if passed + held != rows:
+        raise RuntimeError(f"{rows} reports came, but {passed} passed and {held} were held back")
+    log.info("reports: %d passed, %d held back", passed, held)
+    return held_back
+
+
 def publish_silver(spark: SparkSession, lake: Lake, db: str = DATABASE, table: str = TABLE,
                    drop_first: bool = False, location: str | None = None,
                    external: bool = False) -> DataFrame:
@@ -255,6 +275,43 @@ def train_severity(spark: SparkSession, lake: Lake, silver_df: DataFrame | None
     return TrainingResult(model, holdout, acc)
 
 
+def tune_severity(spark: SparkSession, lake: Lake, silver_df: DataFrame | None = None,
+                  candidates: Sequence[tuple[int, int]] = model_selection.CANDIDATES) -> DataFrame:
+    """Choose the forest's trees and depth by cross-validation, then fit, score and save the chosen one.
+
+    (num_trees, max_depth, accuracy, chosen, holdout_accuracy): one row for each
+    candidate. The holdout is used once, to score the model that was chosen and
+    refitted on all training rows. It is saved beside the model of ``train_severity``.
+    """
+    frame = stored(lake_training_frame(spark, lake, silver_df), "tuning-frame")
+    train = sm.side(frame, "train")
+    found = model_selection.cross_validate(train, candidates)
+    trees, depth = model_selection.best_candidate(found)
+    model = sm.fit_pipeline(train, trees, max_depth=depth)
+    sm.save_model(model, lake.tuned_model)
+    holdout = evaluation.accuracy(sm.predict(model, sm.side(frame, "test"))).first()["accuracy"]
+    log.info("chosen: %d trees of depth %d, holdout accuracy %s", trees, depth, holdout)
+    rows = [(*c, acc, c == (trees, depth), holdout if c == (trees, depth) else None) for c, acc in found.items()]
+    return spark.createDataFrame(
+        rows, "num_trees int, max_depth int, accuracy double, chosen boolean, holdout_accuracy double"
+    )
+
+
+def backtest_severity(spark: SparkSession, lake: Lake, silver_df: DataFrame | None = None) -> DataFrame:
+    """The forest's accuracy in each year when it has learned from earlier years only; saves no model."""
+    frame = stored(lake_training_frame(spark, lake, silver_df), "backtest-frame")
+    return spark.createDataFrame(
+        model_selection.backtest(frame), "year int, train_rows long, test_rows long, accuracy double, baseline double"
+    )
+
+
+def severity_drivers(spark: SparkSession, lake: Lake) -> DataFrame:
+    """(feature, importance): how much the saved severity model relies on each feature."""
+    found = sm.feature_importances(sm.load_model(lake.model, spark))
+    rows = [(feature.removesuffix("_index"), importance) for feature, importance in found]
+    return spark.createDataFrame(rows, "feature string, importance double")
+
+
 def holdout_predictions(spark: SparkSession, lake: Lake, model: PipelineModel | None = None,
                         silver_df: DataFrame | None = None) -> DataFrame:
     """The saved model's predictions for the holdout side of the training frame."""

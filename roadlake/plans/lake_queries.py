@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.lake import Lake, new_lake
 from roadlake.plans import jobs
-from roadlake.plans.tables import BATCH_OF_ID_SQL, SILVER_ROWS_SQL, raw_reports, with_silver
-from roadlake.sources import bronze, silver
+from roadlake.operators import trends
+from roadlake.plans.tables import BATCH_OF_ID_SQL, SILVER_ROWS_SQL, double_sql, raw_reports, severity_sql, with_silver
+from roadlake.plans.tables import text_sql, timestamp_sql
 from roadlake.schemas import DATE_PARTS
+from roadlake.sources import bronze, silver
 
 
 def land_all(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
@@ -88,6 +90,18 @@ def write_dated_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select("load_date", "ID")
 
 
+def late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed load date: its rows, its newest start time and the rows over 30 days behind that."""
+    lake = new_lake(spark, "late-reports")
+    land_all(spark, tables_dir, lake)
+    return trends.late_reports(bronze.read_bronze(spark, lake, with_load_date=True))
+
+
+def quarantine_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports that are of no use, as they were sent, with the columns at fault."""
+    return jobs.quarantine_reports(spark, raw_reports(spark, tables_dir), new_lake(spark, "quarantine"))
+
+
 # DuckDB SQL stating what each job leaves in the lake, over the raw table, for tests.
 BUILD_SILVER_SQL = SILVER_ROWS_SQL
 REBUILD_SILVER_DATES_SQL = with_silver(f"SELECT * FROM silver WHERE {BATCH_OF_ID_SQL} IN (1, 3)")
@@ -99,3 +113,24 @@ WRITE_DATED_BATCH_SQL = f"""
 SELECT CASE WHEN {BATCH_OF_ID_SQL} = 1 THEN DATE '2025-01-01' ELSE DATE '2025-01-02' END AS load_date, ID
 FROM accident_reports WHERE {BATCH_OF_ID_SQL} IN (1, 2)
 """
+LATE_REPORTS_SQL = with_silver(f"""
+SELECT load_date, count(*) AS rows, any_value(newest) AS newest, count(*) FILTER (newest - Start_Time > INTERVAL 720 HOURS) AS late
+FROM (SELECT *, max(Start_Time) OVER (PARTITION BY load_date) AS newest
+      FROM (SELECT DATE '2024-12-31' + {BATCH_OF_ID_SQL} AS load_date, Start_Time FROM silver) landed) dated
+GROUP BY load_date
+""")
+_FAULTS_SQL = {
+    "Start_Time": f"{timestamp_sql('Start_Time')} IS NOT NULL",
+    "Start_Lat": f"{double_sql('Start_Lat')} BETWEEN -90 AND 90",
+    "Start_Lng": f"{double_sql('Start_Lng')} BETWEEN -180 AND 180",
+    "Severity": f"{severity_sql('Severity')} BETWEEN 1 AND 4",
+    "City": f"{text_sql('City')} <> ''",
+    "State": f"{text_sql('State')} <> ''",
+}
+_REASONS_SQL = ", ".join(f"CASE WHEN {usable} THEN NULL ELSE '{name}' END" for name, usable in _FAULTS_SQL.items())
+QUARANTINE_REPORTS_SQL = f"""
+SELECT * FROM (SELECT ID, Start_Time, Start_Lat, Start_Lng, Severity, City, State,
+                      list_filter([{_REASONS_SQL}], lambda reason: reason IS NOT NULL) AS reasons
+               FROM accident_reports) judged
+WHERE len(reasons) > 0
+"""

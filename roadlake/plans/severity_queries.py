@@ -86,6 +86,25 @@ def train_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.train_severity(spark, lake, rows).holdout
 
 
+def tune_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated accuracy of each forest size, and the holdout accuracy of the one chosen."""
+    lake, rows = _gold_lake(spark, tables_dir, "tune-severity")
+    return jobs.tune_severity(spark, lake, rows)
+
+
+def backtest_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest's accuracy in each year after learning from earlier years only."""
+    lake, rows = _gold_lake(spark, tables_dir, "backtest-severity")
+    return jobs.backtest_severity(spark, lake, rows)
+
+
+def severity_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the saved severity model relies on each of its features."""
+    lake, rows = _gold_lake(spark, tables_dir, "severity-drivers")
+    jobs.train_severity(spark, lake, rows)
+    return jobs.severity_drivers(spark, lake)
+
+
 def evaluate_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved model's holdout confusion cells, sorted, with accuracy."""
     lake, rows = _gold_lake(spark, tables_dir, "evaluate-severity")

@@ -7,6 +7,7 @@ import pytest
 from comparing import difference, duck
 from roadlake.plans import cleaning_queries as C
 from roadlake.plans import evaluation_queries as E
+from roadlake.plans import lake_queries as L
 from roadlake.plans import mart_queries as M
 from roadlake.plans import severity_queries as S
 
@@ -22,6 +23,15 @@ CASES = [
     (M.namesake_cities, M.NAMESAKE_CITIES_SQL),
     (M.state_severity_counts, M.STATE_SEVERITY_COUNTS_SQL),
     (M.weekday_hour_counts, M.WEEKDAY_HOUR_COUNTS_SQL),
+    (M.accident_hotspots, M.ACCIDENT_HOTSPOTS_SQL),
+    (M.city_trends, M.CITY_TRENDS_SQL),
+    (M.severity_by_weather, M.SEVERITY_BY_WEATHER_SQL),
+    (M.clearance_times, M.CLEARANCE_TIMES_SQL),
+    (M.dangerous_roads, M.DANGEROUS_ROADS_SQL),
+    (L.late_reports, L.LATE_REPORTS_SQL),
+    (L.quarantine_reports, L.QUARANTINE_REPORTS_SQL),
+    (E.model_drift, E.MODEL_DRIFT_SQL),
+    (E.class_scores, E.CLASS_SCORES_SQL),
     (C.parse_timestamp, C.PARSE_TIMESTAMP_SQL),
     (C.parse_coordinates, C.PARSE_COORDINATES_SQL),
     (C.parse_severity, C.PARSE_SEVERITY_SQL),
@@ -69,6 +79,7 @@ DUCK_TYPES = {
     "date": "DATE",
     "boolean": "BOOLEAN",
     "array<double>": "DOUBLE[]",
+    "array<string>": "VARCHAR[]",
 }
 
 
