@@ -78,14 +78,14 @@ def class_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.class_scores(confusion_by_run(spark, tables_dir))
 
 
-def read_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_metrics(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
     """Confusion cells of every readable stored document, as rows.
 
-    The ids of unreadable documents are written to a reject folder and logged.
+    The ids of unreadable documents are written to the ``rejects`` folder, by default
+    a new one below the shared folder; its path and their number are logged.
     """
     docs = documents(spark, tables_dir)
-    rejects = new_workspace(spark, "metrics-rejects")
-    metrics_docs.unreadable_documents(docs).write.mode("overwrite").parquet(rejects)
+    metrics_docs.report_unreadable(docs, rejects or new_workspace(spark, "metrics-rejects"))
     return metrics_docs.document_cells(docs).select(
         "doc_id",
         "run_id",

@@ -8,6 +8,8 @@ Parsing is a built-in JSON expression over the text column, run in the tasks.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,21 +17,25 @@ from pyspark.sql import types as T
 from roadlake.functions.formatting import finite_or_null
 from roadlake.schemas import CELL_SCHEMA, METRICS_SCHEMA
 
+log = logging.getLogger("roadlake")
+
 # Every value is read as text, so one that is no number makes that value null, not the document unreadable.
 _BODY_TYPE = (
-    "array<struct<accuracy: string, confusion_matrix: array<struct<Severity: string, prediction: string, count: string>>>>"
+    "array<struct<accuracy: string, confusion_matrix: array<struct<Severity: string, prediction: string, count: string>>,"
+    " `end of body`: boolean>>"
 )
+_END_OF_BODY = ', {"end of body": true}]'
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed document, null when unreadable) and ``readable``.
 
-    A body is readable when it is one JSON object and nothing else: within
-    brackets it then is a list of exactly one object.
+    A body is readable when it is one JSON object and nothing else: put before a
+    marker in a list, it gives a list of exactly two objects, the marker last.
     """
-    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), _BODY_TYPE, _PARSE_OPTIONS)
-    parsed = listed[0]
+    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(_END_OF_BODY)), _BODY_TYPE, _PARSE_OPTIONS)
+    parsed = F.get(listed, F.lit(0))
     cells = F.transform(
         parsed["confusion_matrix"],
         lambda cell: F.struct(
@@ -37,7 +43,8 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
         ),
     )
     doc = F.struct(parsed["accuracy"].try_cast("double").alias("accuracy"), cells.alias("confusion_matrix"))
-    readable = F.coalesce((F.size(listed) == 1) & parsed.isNotNull(), F.lit(False))
+    whole = (F.size(listed) == 2) & parsed.isNotNull() & F.get(listed, F.lit(1))["end of body"]
+    readable = F.coalesce(whole, F.lit(False))
     return docs.withColumn("readable", readable).withColumn("doc", F.when(F.col("readable"), doc))
 
 
@@ -46,6 +53,14 @@ def unreadable_documents(docs: DataFrame, body: str = "body", key: str = "doc_id
     return parse_documents(docs, body).where(~F.col("readable")).select(key)
 
 
+def report_unreadable(docs: DataFrame, path: str, body: str = "body", key: str = "doc_id") -> int:
+    """Write the keys of unreadable documents to ``path``, log where they are and return their number."""
+    unreadable_documents(docs, body, key).write.mode("overwrite").parquet(path)
+    count = docs.sparkSession.read.parquet(path).count()
+    log.log(logging.WARNING if count else logging.INFO, "%d unreadable metrics documents, listed in %s", count, path)
+    return count
+
+
 def document_cells(docs: DataFrame, body: str = "body", keys: tuple[str, ...] = ("doc_id", "run_id")) -> DataFrame:
     """One row per confusion cell of each readable document.
 

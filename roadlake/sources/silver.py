@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from roadlake.lake import Lake, as_date
 from roadlake.schemas import DATE_PARTS, SILVER_COLUMNS, SILVER_SCHEMA
@@ -132,7 +132,7 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
         return read_partitioned(spark, lake.silver)
     trees = [read_partitioned(spark, _delivery(lake, d, place)) for d, place in sorted(places.items())]
     if rebuilt:
-        tree = spark.read.schema(StructType(SILVER_SCHEMA.fields).add(LOAD_DATE, DateType())).parquet(lake.silver)
+        tree = spark.read.schema(StructType([*SILVER_SCHEMA.fields, StructField(LOAD_DATE, DateType())])).parquet(lake.silver)
         replaced = F.coalesce(F.col(LOAD_DATE).isin(sorted(places)), F.lit(False))
         trees.append(tree.where(~replaced).select(*SILVER_COLUMNS))
     silver = trees[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from roadlake.operators import evaluation as ev
+from roadlake.plans import evaluation_queries
 from roadlake.sources import metrics_docs
 
 # Made-up documents for the test: indented, one-line, NaN, cut off, empty, blank, null.
@@ -17,7 +18,14 @@ BODIES = [
     (7, "r", '{"accuracy": 0.5}'),
     (8, "r", '{"accuracy": 0.25, "confusion_matrix": []}'),
     (9, "r", "[1, 2]"),
+    (10, "r", '{"accuracy": 0.5}] junk'),
+    (11, "r", '{"accuracy": 0.5}],[1'),
+    (12, "r", '{"accuracy": 0.5}, {"accuracy": 0.5}'),
+    (13, "r", '{"accuracy": 0.5},'),
+    (14, "r", '{"accuracy": 0.5, "confusion_matrix": [{"Severity": 1}'),
+    (15, "r", "0.5"),
 ]
+UNREADABLE = [3, 4, 5, 6, *range(9, 16)]
 
 
 def _docs(spark):
@@ -26,7 +34,14 @@ def _docs(spark):
 
 def test_unreadable(spark):
     got = sorted(r["doc_id"] for r in metrics_docs.unreadable_documents(_docs(spark)).collect())
-    assert got == [3, 4, 5, 6, 9]
+    assert got == UNREADABLE
+
+
+def test_unreadable_ids_can_be_found(spark, scratch):
+    _docs(spark).write.parquet(f"{scratch}/metrics_documents.parquet")
+    cells = evaluation_queries.read_metrics(spark, scratch, rejects=f"{scratch}/rejects")
+    assert cells.count() == 4
+    assert sorted(r["doc_id"] for r in spark.read.parquet(f"{scratch}/rejects").collect()) == UNREADABLE
 
 
 def test_cells(spark):
