@@ -13,6 +13,7 @@ import re
 import sys
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,10 @@ def decode(ids_by_rank: bytes, control: bytes, data: bytes, count: int) -> np.nd
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _LATIN_TEXT = re.compile("[\n\t -~¡-ɏ]*")
+#: A word with the marks that end a clause, of which no special token consists.
+_CLAUSE_END = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]+)")
+#: Words whose ids a worker keeps, twice as many at most. In natural text most of the time goes into rare words.
+KNOWN_WORDS = 300_000
 
 
 def _byte_letters() -> list[str]:
@@ -94,7 +99,7 @@ class TextEncoder:
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._letters = _byte_letters()
         self._pieces = BoundedCache(lambda word: self._encode_piece(word, ""), 25_000)
-        self._words = BoundedCache(self._encode_word, 100_000)
+        self._words = BoundedCache(self._encode_word, KNOWN_WORDS)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -115,8 +120,14 @@ class TextEncoder:
         """Encode characters without a space between them, after ``space``."""
         text = space + word
         if _LATIN_WORD.fullmatch(word):
-            letters = "".join([self._letters[byte] for byte in text.encode()])
-            return _little_endian(token.id for token in self._model.tokenize(letters))
+            if word.isascii():
+                letters = self._letters[32] + word if space else word
+            else:
+                letters = "".join([self._letters[byte] for byte in text.encode()])
+            return _little_endian([token.id for token in self._model.tokenize(letters)])
+        if ended := _CLAUSE_END.fullmatch(word):
+            known = self._words if space else self._pieces
+            return known[ended[1]] + self._pieces[ended[2]]
         if not _LATIN_TEXT.fullmatch(word) or any(special in word for special in self._special):
             return self._encode(text)
         parts = PIECES.findall(text)
@@ -132,6 +143,12 @@ class TextEncoder:
         return _little_endian(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> TextEncoder:
+    """One encoder for each Python worker, which knows the words of the tasks before."""
+    return TextEncoder(path)
+
+
 def _little_endian(ids: Iterable[int]) -> bytes:
     values = array("I", ids)
     if sys.byteorder == "big":
@@ -156,8 +173,7 @@ def write_tokens(
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # An encoder of the task's own: Python workers live on, and its caches would take memory from later stages.
-        encoder, shard, start = TextEncoder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
+        encoder, shard, start = _encoder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
         doc_ids, parts, size = [], [], 0
 
         def block() -> pa.RecordBatch:
