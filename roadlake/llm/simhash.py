@@ -11,15 +11,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.llm.components import connected_components
 from roadlake.llm.staging import staged
+from roadlake.operators.components import connected_components
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
 #: Fingerprints link when at most this many of their 64 bits differ.
 MAX_BITS = 2
-#: The fingerprint is searched in two segments of 32 bits.
-SEGMENTS = ((0, 32), (32, 64))
+#: Fingerprints are searched by two segments of so many bits. If two of them link, one segment differs in one bit at most.
+SEGMENT_BITS = 32
+#: Fingerprints that share a segment and are still compared with each other one by one.
+CROWDED = 64
 #: Shingles whose bits are counted at once, which bounds the memory of very long texts.
 BLOCK = 1 << 15
 
@@ -62,11 +64,53 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     )
 
 
-def _balls(fp: Column) -> Column:
-    """The fingerprint, and each value with one bit changed in the first or the second segment."""
-    flips = [1 << bit for start, end in SEGMENTS for bit in range(start, end)]
-    signed = [f - (1 << 64) if f >> 63 else f for f in flips]
-    return F.transform(F.array(F.lit(0).cast("long"), *map(F.lit, signed)), lambda flip: fp.bitwiseXOR(flip))
+def _segments(fp: Column) -> list[Column]:
+    """The low and the high half of a fingerprint, each followed by one bit that tells which half it is."""
+    low = fp.bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+    return [F.shiftleft(low, 1), F.shiftleft(F.shiftrightunsigned(fp, SEGMENT_BITS), 1).bitwiseOR(F.lit(1).cast("long"))]
+
+
+def _ball(value: Column, first: int, bits: int) -> Column:
+    """The value itself and each value that differs from it in one of ``bits`` bits from ``first`` on."""
+    flips = [1 << bit for bit in range(first, first + bits)]
+    signed = [flip - (1 << 64) if flip >> 63 else flip for flip in flips]
+    return F.transform(F.array(F.lit(0).cast("long"), *map(F.lit, signed)), lambda flip: value.bitwiseXOR(flip))
+
+
+def _near(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_BITS
+
+
+def _crowded_links(prints: DataFrame) -> DataFrame:
+    """Links that join fingerprints as all their links would, at most 65 for each however many are near each other.
+
+    Each fingerprint stands at itself and at all values one bit away. Two that differ in
+    one or two bits meet at one of these at least, and any two that meet link, so
+    neighbours at a value are enough.
+    """
+    slots = prints.select("fp", F.explode(_ball(F.col("fp"), 0, 2 * SEGMENT_BITS)).alias("slot"))
+    before = F.lag("fp").over(Window.partitionBy("slot").orderBy("fp")).alias("other")
+    return slots.select("fp", before).where(_near("fp", "other"))
+
+
+def near_links(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """(a, b): links between the distinct fingerprints ``fp`` that differ in at most two bits.
+
+    Multi-index hashing: a table files every fingerprint under each of its segments. For
+    each segment the Hamming ball of radius one is enumerated, its members
+    are looked up in the table, and the complete distance of what is found is verified.
+    A segment that more than ``crowded`` fingerprints share, as in large groups of near
+    copies, is not compared pair by pair. All that look it up are linked through
+    the values between them, which connects the same fingerprints.
+    """
+    table = prints.select(F.col("fp").alias("other"), F.explode(F.array(*_segments(F.col("fp")))).alias("segment"))
+    balls = F.concat(*[_ball(segment, 1, SEGMENT_BITS) for segment in _segments(F.col("fp"))])
+    lookups = prints.select("fp", F.explode(balls).alias("segment"))
+    full = staged(table.groupBy("segment").count().where(F.col("count") > crowded).select("segment"), "crowded-segments")
+    found = lookups.join(table.join(full, "segment", "left_anti"), "segment").where(_near("fp", "other"))
+    among = lookups.join(full, "segment", "left_semi").select("fp").distinct()
+    both = found.select("fp", "other").where("fp <> other").union(_crowded_links(among))
+    return both.select(F.col("fp").alias("a"), F.col("other").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -77,28 +121,19 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     fingerprint and so a component; null and empty texts have the fingerprint
     zero and link like any other. Columns other than ``doc_id`` and ``text``
     are not read. Rows with a null doc_id keep a row of their own and name the
-    component by its smallest known id, null if there is none.
-
-    Search: within each of two 32-bit segments the Hamming ball of radius one is
-    enumerated. Its members, completed by the other segment, are the slots of the
-    index. Fingerprints one bit apart share a slot, and so do those two bits
-    apart, at the value between them. A slot holds at most 65 different
-    fingerprints however large a group of near copies is, so links grow in
-    proportion to the documents. Neighbours in a slot are linked after their
-    complete distance is verified.
+    component by its smallest known id, null if there is none; others link over them
+    like over any row.
     """
     hashed = staged(fingerprints(docs, words), "fingerprints")
-    distinct = hashed.groupBy("fp").agg(F.min("doc_id").alias("id")).where("id IS NOT NULL")
-    slots = distinct.select("fp", "id", F.explode(_balls(F.col("fp"))).alias("slot"))
-    before = Window.partitionBy("slot").orderBy("fp")
-    links = (
-        slots.select("fp", "id", F.lag("fp").over(before).alias("other_fp"), F.lag("id").over(before).alias("other"))
-        .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("other_fp"))) <= MAX_BITS)
-        .select(F.col("id").alias("a"), F.col("other").alias("b"))
+    distinct = staged(hashed.groupBy("fp").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
+    groups = connected_components(near_links(distinct.select("fp"))).select(F.col("id").alias("fp"), "component")
+    grouped = staged(
+        distinct.join(groups, "fp", "left").select("fp", "id", F.coalesce("component", "fp").alias("component")),
+        "grouped-fingerprints",
     )
-    groups = connected_components(links)
-    classes = distinct.join(groups, "id", "left").select("fp", F.coalesce("component", "id").alias("component_id"))
-    return hashed.join(classes, "fp", "left").select(
+    names = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
+    classes = grouped.join(names, "component").select("fp", "component_id")
+    return hashed.join(classes, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 

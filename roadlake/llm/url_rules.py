@@ -44,6 +44,30 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, words), lambda x: ~x.rlike(r":\d*$"))))
 
 
+def merge_tokens(judged: DataFrame) -> DataFrame:
+    """(token, item): tokens that occur on exactly the same judged pages become one item, named after the first.
+
+    Any of them says as much as all of them. Mined one by one, the words of a path
+    that many pages share would give a rule for each of their combinations.
+    """
+    page = F.xxhash64("tokens")
+    places = judged.select("tokens").distinct().select(F.explode("tokens").alias("token"), page.alias("page"))
+    same = places.groupBy("token").agg(
+        F.count("*").alias("pages"), F.sum(F.col("page").cast("decimal(38,0)")).alias("sum"), F.bit_xor("page").alias("xor")
+    )
+    # Tokens of one item stand together in one address, which bounds their number.
+    items = same.groupBy("pages", "sum", "xor").agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+    return items.select(F.explode("tokens").alias("token"), "item")
+
+
+def token_items(addresses: DataFrame, merged: DataFrame) -> DataFrame:
+    """(tokens, items, by_item): each distinct token set, its items, and which token stands for which item."""
+    pairs = addresses.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(merged, "token")
+    return pairs.groupBy("tokens").agg(
+        F.array_sort(F.collect_set("item")).alias("items"), F.collect_list(F.struct("item", "token")).alias("by_item")
+    )
+
+
 def mine_rules(judged: DataFrame, support: float = MIN_SUPPORT, confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(token, tokens, verdict, confidence, support): rules from token combinations to a verdict.
 
@@ -73,20 +97,19 @@ def mine_rules(judged: DataFrame, support: float = MIN_SUPPORT, confidence: floa
     )
 
 
-def apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """(tokens, verdict, because): the surest mined rule for each distinct token set that one fits.
+def apply_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """(tokens, verdict, because): the surest mined rule for each token set that one fits.
 
-    Rules are found through the one token they are filed under, then checked whole.
+    Rules are found through the one item they are filed under, then checked whole.
     """
-    sets = addresses.select("tokens").distinct()
     fitting = (
-        sets.select("tokens", F.explode("tokens").alias("token"))
+        sets.select("*", F.explode("items").alias("token"))
         .join(rules.withColumnRenamed("tokens", "needed"), "token")
-        .where(F.size(F.array_except("needed", "tokens")) == 0)
+        .where(F.size(F.array_except("needed", "items")) == 0)
     )
-    best = F.max(F.struct("confidence", "support", "verdict", "needed"))
-    surest = fitting.groupBy("tokens").agg(best.alias("best"))
-    return surest.select("tokens", "best.verdict", F.col("best.needed").alias("because"))
+    reasons = F.filter("by_item", lambda pair: F.array_contains("needed", pair["item"]))["token"]
+    best = F.max(F.struct("confidence", "support", "verdict", "needed", F.array_sort(reasons).alias("because")))
+    return fitting.groupBy("tokens").agg(best.alias("best")).select("tokens", "best.verdict", "best.because")
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, default: str = DEFAULT) -> DataFrame:
@@ -94,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, default: str
 
     A listed rule decides the pages it fits, the longest first. Their verdicts
     are the labels from which rules between address tokens are mined, and those
-    decide the other pages; ``because`` holds the tokens of the mined rule. Pages
+    decide the other pages; ``because`` holds the page's tokens that fit the mined rule. Pages
     that no rule fits, null addresses among them, get ``default``. Columns other
     than ``page_id`` and ``url`` are not read.
 
@@ -113,8 +136,12 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, default: str
         addresses.withColumn("listed", verdicts[F.col("rule")] if rules else F.lit(None).cast("string")), "addresses"
     )
     judged = addresses.where("listed IS NOT NULL").select("tokens", F.col("listed").alias("verdict"))
-    open_pages = addresses.where("listed IS NULL")
-    mined = staged(apply_rules(open_pages, staged(mine_rules(judged), "mined-rules")), "mined-verdicts")
+    merged = staged(merge_tokens(judged), "merged-tokens")
+    labelled = judged.join(token_items(judged, merged), "tokens", "left").select(
+        F.coalesce("items", F.array().cast("array<string>")).alias("tokens"), "verdict"
+    )
+    rules = staged(mine_rules(labelled), "mined-rules")
+    mined = staged(apply_rules(token_items(addresses.where("listed IS NULL"), merged), rules), "mined-verdicts")
     return addresses.join(mined, (F.col("listed").isNull()) & (addresses.tokens == mined.tokens), "left").select(
         "page_id", "host", "path", "rule", F.coalesce("listed", "verdict", F.lit(default)).alias("verdict"), "because"
     )

@@ -6,12 +6,15 @@ import hashlib
 import random
 import re
 
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from llm_rows import frame, words
-from roadlake.llm.components import connected_components
+from roadlake.llm import simhash
 from roadlake.llm.exact_dedup import exact_duplicates
-from roadlake.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
+from roadlake.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
+from roadlake.operators.components import connected_components
 
 
 def plain_fingerprint(text, size=3):
@@ -79,3 +82,29 @@ def test_components_of_chains_and_stars(spark):
     nodes = sorted({n for link in links for n in link})
     near = {*links, *((b, a) for a, b in links)}
     assert found == components(nodes, lambda a, b: (a, b) in near)
+
+
+@pytest.mark.parametrize("crowded", [0, 3, 64])
+def test_links_connect_what_brute_force_connects(spark, crowded):
+    rng = random.Random(crowded)
+    flip = lambda value, bits: value ^ sum(1 << bit for bit in rng.sample(range(64), bits))
+    centre = rng.getrandbits(64)
+    # A large group of near copies, chains of pairs one to three bits apart, and single ones.
+    prints = {centre, 0, (1 << 64) - 1, *(flip(centre, rng.randint(1, 3)) for _ in range(150))}
+    for _ in range(60):
+        prints |= {one := rng.getrandbits(64), two := flip(one, rng.randint(1, 3)), flip(two, 2)}
+    signed = {p - (1 << 64) if p >> 63 else p: p for p in prints}
+    label = components(sorted(signed), lambda a, b: (signed[a] ^ signed[b]).bit_count() <= 2)
+    links = near_links(spark.createDataFrame([(p,) for p in signed], "fp long"), crowded)
+    assert all((signed[r.a] ^ signed[r.b]).bit_count() in (1, 2) for r in links.collect())
+    found = {r.id: r.component for r in connected_components(links).collect()}
+    assert {p: found.get(p, p) for p in signed} == label
+
+
+def test_rows_without_ids_link_others(spark, monkeypatch):
+    prints = {"a": 0, "b": 3, "c": 15, "d": 255}
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, words: docs.select(
+        "doc_id", F.element_at(F.create_map(*[F.lit(x).cast(t) for p in prints.items() for x, t in zip(p, ("string", "long"))]), F.col("text")).alias("fp")))
+    docs = frame(spark, [(5, "a", None, None), (None, "b", None, None), (1, "c", None, None), (None, "d", None, None)])
+    found = {r.fingerprint[-2:]: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == {"00": 1, "03": 1, "0f": 1, "ff": None}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -99,3 +101,39 @@ def test_chat_windows(spark):
         assert said[conv_id] == expected
         assert learned[conv_id] == [t for r, t in expected if r == "assistant"]
     assert format_conversations(table.limit(0)).count() == 0
+
+
+def plain_verdict(tokens, judged):
+    """The verdict of the surest rule among all combinations of a page's tokens; allow without any."""
+    best = (0.0,)
+    for size in range(1, len(tokens) + 1):
+        for part in map(set, combinations(sorted(tokens), size)):
+            verdicts = Counter(verdict for known, verdict in judged if part <= known)
+            for verdict, count in verdicts.items():
+                if count / verdicts.total() >= 0.9:
+                    best = max(best, (count / verdicts.total(), count, verdict))
+    return best[-1] if len(best) > 1 else "allow"
+
+
+def test_mined_verdicts_equal_all_combinations(spark):
+    rng = random.Random(5)
+    path = lambda: "/".join(rng.sample("abcdefg", rng.randint(1, 4)))
+    urls = [f"http://{rng.choice(['x.net', 'x.org/fr', 'example.net/en', 'y.test', 'z.test'])}/{path()}" for _ in range(90)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    tokens = {
+        r.page_id: {f"host:{x}" for x in r.host.split(".")} | {f"path:{x}" for x in r.path.split("/") if x} for r in found
+    }
+    judged = [(tokens[r.page_id], r.verdict) for r in found if r.rule]
+    assert 20 < len(judged) < 80
+    for r in found:
+        if not r.rule:
+            assert r.verdict == plain_verdict(tokens[r.page_id], judged)
+            assert set(r.because or ()) <= tokens[r.page_id]
+
+
+def test_pages_that_share_a_long_path_are_mined_quickly(spark):
+    # With each combination of 40 shared words a rule of its own, this would never end.
+    shared = "/".join(f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
+    pages = [(i, f"http://site.net/{shared}/{i}") for i in range(30)] + [(99, "http://other.test/wordaz/1")]
+    found = {r.page_id: (r.verdict, r.because) for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string")).collect()}
+    assert found[99] == ("block", ["path:wordaz"])
