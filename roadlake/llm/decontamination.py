@@ -148,14 +148,15 @@ _REGION_TYPES = [
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float) -> DataFrame:
     """(doc_id, nameless, text_sha, item_id, score, first_word, end_word) of each passage that holds an item."""
-    items = staged(test_items(benchmark), "test-items")
-    seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
+    # Items go by a number of their own, since ids can be missing.
+    items = staged(test_items(benchmark).withColumn("item", F.monotonically_increasing_id()), "test-items")
+    seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
     length = F.size("words")
     longest, sizes = items.agg(F.max(length), F.collect_set(F.least(length, F.lit(SEED_WORDS)))).first()
     regions = staged(_regions(docs, _seed_filter(seeds), sizes or [SEED_WORDS], longest or 0), "regions")
 
     hits = regions.select("passage", F.explode("seeds").alias("seed"))
-    candidates = hits.join(seeds, "seed").select("passage", "item_id").distinct()
+    candidates = hits.join(seeds, "seed").select("passage", "item").distinct()
     passages = regions.groupBy("passage").agg(F.any_value("around").alias("around"))
 
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +172,7 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float) -> Da
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _FOUND_TYPES)], _FOUND_NAMES)
 
-    pairs = candidates.join(passages, "passage").join(items.drop("seeds"), "item_id")
+    pairs = candidates.join(passages, "passage").join(items.drop("seeds"), "item")
     scored = pairs.select("passage", "item_id", "around", "words").mapInArrow(
         aligned, "passage binary, item_id long, score double, first long, end long"
     )
@@ -200,7 +201,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
     Items of fewer than five words are found where all their words stand in a
     row, so an item of one common word is found in many documents. Rows with
     equal ids count as one document or item, whose best alignment is given; each
-    row with a null id is a document of its own. Other columns are not read.
+    row with a null id is a document of its own, and items without an id count as one.
+    Other columns are not read.
 
     A filter of fixed size lets the scan of the documents keep only the
     surroundings of seeds that test items have: five words in a row, or a whole

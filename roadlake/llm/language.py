@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,7 +34,6 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 FEATURES = 4096
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that are no letters separate words.
 _TO_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 #: Bytes whose trigrams are counted at once, which bounds the memory of very long texts.
@@ -44,7 +42,7 @@ _BLOCK = 1 << 20
 
 def trigram_profile(text: str | None) -> np.ndarray | None:
     """Square roots of the shares of a text's hashed byte trigrams; None without a letter."""
-    if not text or not _LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return None
     letters = b" " + b" ".join(text.lower().encode("utf-8", "surrogatepass").translate(_TO_LETTERS).split()) + b" "
     counts = np.zeros(FEATURES)
@@ -86,7 +84,7 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, folds
 
     Documents whose fold is 0 are left out. None if no document can be learned from.
     """
-    known = docs.where(F.col("lang").isNotNull() & ~in_fold(F.col("doc_id"), folds, 0))
+    known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & ~in_fold(F.col("doc_id"), folds, 0))
     sizes = known.groupBy("lang").count().withColumn("share", F.lit(sample) / F.col("count"))
     picked = known.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < F.col("share") * 1_000_000

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -20,7 +22,7 @@ from roadlake.llm.staging import staged
 SAMPLE = {1: 4000, 0: 12000}
 FOLDS, HELD_OUT = 3, 1
 THRESHOLD = 0.7
-#: Lexicon entries are whole words or their first letters, at least and at most so many.
+#: Lexicon entries are whole words of any length, or first letters of words, at least and at most so many.
 STEM_LETTERS = range(4, 9)
 #: An entry occurs in this share of the toxic documents at least, and in three of them.
 MIN_SHARE = 0.004
@@ -75,10 +77,9 @@ def fold(text: str | None) -> str:
 def stems(text: str | None) -> set[str]:
     """What a text offers to the lexicon: its words' beginnings, and whole words marked by a space."""
     found = set()
-    for word in set(fold(text).split(" ")):
-        if len(word) >= STEM_LETTERS[0]:
-            found.add(f" {word} ")
-            found.update(f" {word[:n]}" for n in STEM_LETTERS if n <= len(word))
+    for word in set(fold(text).split()):
+        found.add(f" {word} ")
+        found.update(f" {word[:n]}" for n in STEM_LETTERS if n <= len(word))
     return found
 
 
@@ -108,7 +109,10 @@ class Lexicon:
             else:
                 hits.append((start, weight))
         if harmless:
-            hits = [(at, weight) for at, weight in hits if not any(a <= at < b for a, b in harmless)]
+            harmless.sort()
+            starts, ends = [a for a, _ in harmless], list(accumulate((b for _, b in harmless), max))
+            before = ((bisect_right(starts, at), at, weight) for at, weight in hits)
+            hits = [(at, weight) for i, at, weight in before if not i or ends[i - 1] <= at]
         return math.fsum(weight for _, weight in hits) / (1 + folded.count(" ") / TYPICAL_WORDS)
 
 
@@ -151,7 +155,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample: dict[int, int] =
     chance = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000)) / 1_000_000
     picked = [F.col("toxic").eqNullSafe(label) & (chance < sample[label] / n) for label, n in sizes.items()]
     some = known.where(picked[0] if len(picked) == 1 else picked[0] | picked[1]) if picked else known.limit(0)
-    return docs.join(F.broadcast(some.select("doc_id", "toxic").distinct()), "doc_id").select("text", "toxic")
+    chosen = F.broadcast(some.select("doc_id", "toxic").distinct())
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
 
 
 def score_toxicity(

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
 from zlib import crc32
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from llm_rows import frame, words
 from roadlake.llm.decontamination import align, drop_contaminated, find_contamination
-from roadlake.llm.language import in_fold, identify_languages, keep_identified
-from roadlake.llm.toxicity import fold, score_toxicity
+from roadlake.llm.language import identify_languages, in_fold, keep_identified, trigram_profile
+from roadlake.llm.toxicity import Lexicon, fold, score_toxicity
 
 SYLLABLES = {"en": "the ing and wh", "de": "sch ung ein über", "fr": "eau que oi é", "es": "ción ñ los ado"}
 
@@ -54,6 +56,33 @@ def test_toxicity(spark, odd_rows, no_docs):
     assert fold("1D10T, іdіоt!\n") == " idiot idiot "
 
 
+def test_short_toxic_words_and_clashing_columns(spark):
+    # "zug" stands for a toxic word here.
+    rows = [(i, words(i, 30) + (" zug" if i % 4 == 0 else ""), "de", "s") for i in range(100, 400)]
+    docs = frame(spark, rows).withColumns({"toxic": F.lit(7), "share": F.lit(7)})
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100, 400)], "doc_id long, toxic int")
+    scored = score_toxicity(docs, labels).collect()
+    assert {r.doc_id for r in scored if r.score >= 0.7} == {i for i in range(100, 400) if i % 4 == 0}
+    assert {r.toxic for r in scored} == {7}
+    assert {r.lang_pred for r in identify_languages(docs).collect()} == {"de"}
+
+
+def test_hits_within_exception_phrases_do_not_count():
+    rng = random.Random(8)
+    weights, exceptions = {" bad": 1.0, " worse ": 2.0}, ["not bad", "bad worse bad", "worse luck"]
+    for _ in range(200):
+        text = " ".join(rng.choices(["not", "bad", "worse", "luck", "badly"], k=rng.randint(1, 12)))
+        folded, covered = f" {text} ", set()
+        for phrase in exceptions:
+            covered |= {m.start() + i for m in re.finditer(f"(?= {phrase} )", folded) for i in range(len(phrase) + 1)}
+        expected = sum(w for e, w in weights.items() for m in re.finditer(f"(?={e})", folded) if m.start() not in covered)
+        assert Lexicon(weights, exceptions).mass(text) == expected / (1 + folded.count(" ") / 1000)
+
+
+def test_signs_that_are_no_letters_have_no_language():
+    assert [trigram_profile(text) is None for text in ("²½①", "12 _", None, "x²", "é")] == [True, True, True, False, False]
+
+
 def plain_alignment(a, b):
     best = np.zeros((len(a) + 1, len(b) + 1), int)
     for i, x in enumerate(a, 1):
@@ -130,3 +159,5 @@ def test_contaminated_rows_without_id(spark):
     assert sorted(str(r.doc_id) for r in find_contamination(docs, benchmark).collect()) == ["1", "None", "None", "None"]
     kept = [(r.doc_id, r.text) for r in drop_contaminated(docs, benchmark).collect()]
     assert sorted(kept, key=str) == sorted([(None, "clean"), (1, "clean too"), (None, None)], key=str)
+    unnamed = spark.createDataFrame([(None, item), (None, words(71, 9))], "item_id long, text string")
+    assert sorted(map(tuple, drop_contaminated(docs, unnamed).select("doc_id", "text").collect()), key=str) == sorted(kept, key=str)
