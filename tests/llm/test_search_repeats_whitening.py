@@ -106,6 +106,14 @@ def test_removed_repeats(spark, seed, size, group_bytes):
     assert [tuple(r)[1:] for r in sorted(found)] == plain_removal([(t or "").encode() for t in texts], size)
 
 
+def test_strings_that_repeat_within_themselves(spark):
+    dashes, loop = "-" * 600, words(5, 40)[:150] * 4
+    texts = [words(1, 90) + dashes + words(2, 90), words(3, 150) + loop, words(4, 200), dashes[:400]]
+    for made_up in (texts[:3], texts):
+        found = remove_repeats(frame(spark, [(i, t, None, None) for i, t in enumerate(made_up)])).drop("kept").collect()
+        assert [tuple(r)[1:] for r in sorted(found)] == plain_removal([t.encode() for t in made_up], 400)
+
+
 def test_repeats_of_odd_rows(spark, odd_rows, odd_docs, no_docs):
     found = remove_repeats(odd_docs).drop("kept").collect()
     expected = plain_removal([(t or "").encode() for _, t, *_ in odd_rows], 400)
