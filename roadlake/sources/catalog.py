@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +41,22 @@ def register_view(df: DataFrame, name: str) -> None:
 def save_table(df: DataFrame, db: str, table: str) -> str:
     """Replace a managed, unpartitioned Parquet table; returns its qualified name.
 
-    The rows go to a table of another name first, which takes the old one's place
-    when it is complete. A failed write leaves the old table as it was and nothing
-    else behind. A stop while the names change leaves the old table under the name
-    ``<table>_previous``; the next call gives it back its name before it writes.
+    The rows go to a table of a new name first, which takes the old one's place
+    when it is complete. A failed write leaves the old table as it was and no other
+    table behind. Each write has a name and folder of its own, because tasks of a
+    failed write can still leave files in its folder after the failure is reported. A process
+    that is killed while it writes leaves a table ``<table>_incoming_<id>``. A stop while
+    the names change leaves the old table under the name ``<table>_previous``; the
+    next call gives it back its name before it writes.
     """
     spark, qualified = df.sparkSession, f"{_checked(db)}.{_checked(table)}"
-    incoming, previous = f"{qualified}_incoming", f"{qualified}_previous"
+    incoming, previous = f"{qualified}_incoming_{uuid.uuid4().hex[:12]}", f"{qualified}_previous"
     if spark.catalog.tableExists(previous) and not spark.catalog.tableExists(qualified):
         spark.sql(f"ALTER TABLE {previous} RENAME TO {qualified}")
+    # The catalog knows the table before its rows come, so that dropping it also removes a half-written folder.
+    spark.createDataFrame([], df.schema).write.format("parquet").saveAsTable(incoming)
     try:
-        df.write.mode("overwrite").format("parquet").saveAsTable(incoming)
+        df.write.insertInto(incoming)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {incoming}")
         raise

@@ -94,3 +94,12 @@ def test_publish_that_breaks_off_can_be_retried(spark, scratch):
     assert spark.table(name).count() == 3
     assert spark.table(catalog.save_table(spark.range(7), "retried_db", "kept")).count() == 7
     assert [t.name for t in spark.catalog.listTables("retried_db") if not t.isTemporary] == ["kept"]
+
+
+def test_publish_beside_files_of_a_failed_one(spark, scratch):
+    catalog.prepare_database(spark, "left_db", location=f"{scratch}/wh")
+    # Made up for the test: a task of a failed write ends late and leaves files where the write had its folder.
+    spark.range(1).write.parquet(f"{scratch}/wh/kept_incoming/_temporary")
+    for rows in (7, 5):
+        assert spark.table(catalog.save_table(spark.range(rows), "left_db", "kept")).count() == rows
+    assert [t.name for t in spark.catalog.listTables("left_db") if not t.isTemporary] == ["kept"]

@@ -186,8 +186,8 @@ def test_failures_propagate(spark, scratch):
         jobs.ingest_batch(spark, clashing, Lake(f"{scratch}/clash"), 1)
 
 
-def test_failed_publish_keeps_the_old_table(spark):
-    catalog.prepare_database(spark, "kept_db")
+def test_failed_publish_keeps_the_old_table(spark, scratch):
+    catalog.prepare_database(spark, "kept_db", location=f"{scratch}/wh")
     name = catalog.save_table(spark.range(3), "kept_db", "kept")
     broken = spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
     with pytest.raises(Exception, match="made to fail"):
