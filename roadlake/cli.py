@@ -36,19 +36,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadlake", description="Run one roadlake job.")
     sub = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, help_text: str, export: bool = False) -> argparse.ArgumentParser:
+    def command(name: str, help_text: str, export: bool = False, files: int = 3) -> argparse.ArgumentParser:
         p = sub.add_parser(name, help=help_text)
         p.add_argument("--lake", required=True, help="root URI of the lake")
         if export:
             p.add_argument("--export", required=True, help="headered CSV export of accident reports")
-            p.add_argument("--files", type=int, default=3, help="files per load folder; 0 sizes them adaptively")
+            p.add_argument("--files", type=int, default=files, help="files per load folder; 0 sizes them adaptively")
         return p
 
     ingest = command("ingest", "land one batch of the export in bronze", export=True)
     ingest.add_argument("--batch", type=int, required=True, choices=(1, 2, 3))
     land = command("land", "land a whole export under one load date", export=True)
     land.add_argument("--date", required=True, help="load date, yyyy-mm-dd")
-    command("resume", "land every batch not yet finished", export=True)
+    command("resume", "land every batch not yet finished", export=True, files=0)
     silver = command("silver", "rebuild silver from bronze load dates")
     silver.add_argument("--dates", nargs="*", help="load dates (yyyy-mm-dd); default all finished")
     publish = command("publish", "publish silver as a catalog table")
@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     command("dashboard", "print the stored metrics document as accuracy text and confusion grid")
     score = command("score", "score complete top-city rows with the saved model, stored per run")
     score.add_argument("--run-id", required=True)
-    command("refresh", "run the whole flow", export=True)
+    command("refresh", "run the whole flow", export=True, files=0)
     return parser
 
 

@@ -114,9 +114,11 @@ def ingest_batch(spark: SparkSession, raw: DataFrame, lake: Lake, batch: int,
 
 
 def ingest_batches(spark: SparkSession, raw: DataFrame, lake: Lake, batches: Iterable[int] = BATCHES,
-                   files: int | None = bronze.FILES_PER_LOAD) -> list[LoadReport]:
+                   files: int | None = None) -> list[LoadReport]:
     """Land several batches of the raw export with a single scan of it.
 
+    Each folder gets as many files as its rows need, so that no task reads more
+    when the export grows, unless ``files`` fixes their number.
     The rows are kept on the executors' disks while one batch after the other is
     written; a lost executor reads its part of the export again.
     """
@@ -131,7 +133,7 @@ def ingest_batches(spark: SparkSession, raw: DataFrame, lake: Lake, batches: Ite
 
 
 def resume_ingest(spark: SparkSession, raw: DataFrame, lake: Lake,
-                  files: int | None = bronze.FILES_PER_LOAD) -> list[LoadReport]:
+                  files: int | None = None) -> list[LoadReport]:
     """Land every batch whose folder is not finished; finished folders stay as they are."""
     done = set(bronze.finished_dates(spark, lake))
     log.info("bronze already finished: %s", sorted(map(str, done)))
@@ -385,7 +387,7 @@ def write_predictions(spark: SparkSession, lake: Lake, run_id: str) -> DataFrame
 
 
 def refresh_lake(spark: SparkSession, export_path: str, lake: Lake, db: str = DATABASE,
-                 table: str = TABLE, files: int | None = bronze.FILES_PER_LOAD) -> DataFrame:
+                 table: str = TABLE, files: int | None = None) -> DataFrame:
     """Run the whole flow from the raw export to the metrics document.
 
     Lands three batches, builds silver over all load dates, publishes it,

@@ -186,6 +186,18 @@ def test_failures_propagate(spark, scratch):
         jobs.ingest_batch(spark, clashing, Lake(f"{scratch}/clash"), 1)
 
 
+def test_files_of_several_batches_grow_in_number(spark, small, scratch):
+    sizes = {"advisoryPartitionSizeInBytes": "10k", "coalescePartitions.minPartitionSize": "1k"}
+    for name, size in sizes.items():
+        spark.conf.set(f"spark.sql.adaptive.{name}", size)
+    try:
+        jobs.ingest_batches(spark, raw_reports(spark, small), Lake(scratch), [1])
+    finally:
+        for name in sizes:
+            spark.conf.unset(f"spark.sql.adaptive.{name}")
+    assert len(_data_files(Lake(scratch).dated("2025-01-01"))) > 3
+
+
 def test_failed_publish_keeps_the_old_table(spark, scratch):
     catalog.prepare_database(spark, "kept_db", location=f"{scratch}/wh")
     name = catalog.save_table(spark.range(3), "kept_db", "kept")
