@@ -84,3 +84,15 @@ def test_backtest_learns_from_earlier_years_only(spark, lake):
     later = frame.withColumn("Severity", F.when(F.col("year") == 2019, F.col("Severity")).otherwise(4))
     assert jobs.backtest_severity(spark, lake, later).first().accuracy == 0
     assert jobs.backtest_severity(spark, lake, frame.where("year = 2019")).count() == 0
+
+
+def test_forests_fitted_together_equal_those_fitted_alone(spark):
+    frame, sizes = frame_rows(spark), [(3, 2), (2, 3), (4, 1)]
+    for size, model in zip(sizes, sm.fit_forests(frame, sizes)):
+        (alone,) = sm.fit_forests(frame, [size])
+        assert model.stages[-1].toDebugString.split("\n")[1:] == alone.stages[-1].toDebugString.split("\n")[1:]
+
+
+def test_training_partitions_grow_slower_than_the_rows_but_stay_bounded():
+    assert [sm.layout_partitions(rows) for rows in (0, 19_999, 20_000, 2_000_000)] == [1, 1, 2, 11]
+    assert all(rows / sm.layout_partitions(rows) <= 500_000 for rows in (10**6, 10**8, 10**10))
