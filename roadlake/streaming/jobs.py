@@ -78,10 +78,12 @@ def stream_silver(reports: DataFrame, silver_path: str, checkpoint: str, continu
 
     Read the result at ``silver_path`` itself: the file sink's commit log there
     lists exactly the files of finished micro-batches, while a glob below it
-    could also see files of an interrupted one.
+    could also see files of an interrupted one. Rows are first brought together by
+    date, so that a micro-batch writes few files for each folder, not one for each task.
     """
     writer = (
         clean_reports(reports)
+        .hint("rebalance", *DATE_PARTS)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*DATE_PARTS)

@@ -82,3 +82,17 @@ def test_continuous_trigger_keeps_running(spark, small, scratch):
     finally:
         query.stop()
     assert (first, second) == (100, 200)
+
+
+def test_a_micro_batch_writes_one_file_for_a_small_date(spark, scratch):
+    columns = ["ID", "Start_Time", "Start_Lat", "Start_Lng", "Severity", "Description", "City", "State"]
+    reports = spark.createDataFrame(
+        [(f"A-{i}", "2021-03-04 05:06:07", "1.5", "2.5", "2", "made up", "Town", "TX") for i in range(40)],
+        ", ".join(f"{c} string" for c in columns),
+    )
+    reports.repartition(4).write.parquet(f"{scratch}/in")
+    streams.run(streams.stream_silver(streams.arriving(spark, f"{scratch}/in", reports.schema),
+                                      f"{scratch}/silver", f"{scratch}/ck"))
+    silver = spark.read.parquet(f"{scratch}/silver")
+    assert silver.count() == 40 and silver.select("ID").distinct().count() == 40
+    assert len(silver.inputFiles()) == 1
