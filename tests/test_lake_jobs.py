@@ -198,6 +198,22 @@ def test_files_of_several_batches_grow_in_number(spark, small, scratch):
     assert len(_data_files(Lake(scratch).dated("2025-01-01"))) > 3
 
 
+@pytest.mark.parametrize("rows, files", [(1000, 3), (1000, 1), (1000, 5), (3, 3), (0, 3)])
+def test_fixed_number_of_files(spark, scratch, rows, files):
+    batch = spark.range(0, rows, 1, 4 if rows > 3 else 1).selectExpr("id", "id % 7 AS repeated", "CAST(NULL AS string) AS empty")
+    for _ in range(2):
+        bronze.write_dated_batch(batch, f"{scratch}/load", files)
+    landed = spark.read.parquet(f"{scratch}/load")
+    assert landed.dtypes == batch.dtypes and sorted(landed.collect(), key=str) == sorted(batch.collect(), key=str)
+    sizes = [spark.read.parquet(file).count() for file in _data_files(f"{scratch}/load")]
+    assert len(sizes) == (files if rows else 1) and max(sizes) - min(sizes) <= 4
+
+
+def test_a_fixed_number_of_files_shuffles_no_rows(spark, small):
+    dealt = bronze.dealt(raw_reports(spark, small), 3)
+    assert "Exchange" not in dealt._jdf.queryExecution().executedPlan().toString()
+
+
 def test_failed_publish_keeps_the_old_table(spark, scratch):
     catalog.prepare_database(spark, "kept_db", location=f"{scratch}/wh")
     name = catalog.save_table(spark.range(3), "kept_db", "kept")
