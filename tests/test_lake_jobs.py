@@ -209,6 +209,13 @@ def test_fixed_number_of_files(spark, scratch, rows, files):
     assert len(sizes) == (files if rows else 1) and max(sizes) - min(sizes) <= 4
 
 
+def test_landing_keeps_a_column_named_like_the_file_number(spark, scratch):
+    batch = spark.range(10).selectExpr("id", "id * 2 AS _File", "'x' AS _file_")
+    bronze.write_dated_batch(batch, f"{scratch}/load")
+    landed = spark.read.parquet(f"{scratch}/load")
+    assert landed.dtypes == batch.dtypes and sorted(landed.collect()) == batch.collect()
+
+
 def test_a_fixed_number_of_files_shuffles_no_rows(spark, small):
     dealt = bronze.dealt(raw_reports(spark, small), 3)
     assert "Exchange" not in dealt._jdf.queryExecution().executedPlan().toString()
